@@ -34,7 +34,8 @@ def score_bucket(score: Column, width: int = config.BUCKET_WIDTH, buckets: int =
 
 def bucket_label(bucket: Column, width: int = config.BUCKET_WIDTH) -> Column:
     """'<low>-<high>' label of a bucket index, e.g. '0-100'."""
-    return F.concat_ws("-", (bucket * width).cast("string"), ((bucket + 1) * width).cast("string"))
+    label = F.concat_ws("-", (bucket * width).cast("string"), ((bucket + 1) * width).cast("string"))
+    return F.when(bucket.isNotNull(), label)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -14,10 +14,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerscore.functions import payload as P
+from ledgerscore.functions.shipping import ship_with_tasks
 from ledgerscore.functions.time import epoch_to_timestamp
 
+ship_with_tasks(__name__)
+
 LEDGER_COLUMNS = ("doc_id", "userWallet", "txHash", "ts", "action", "amount", "price_usd", "asset", "amount_usd")
 
 
@@ -57,7 +61,7 @@ def filter_action(ledger: DataFrame, action: str) -> DataFrame:
     return ledger.where(F.col("action") == F.lit(action))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def canonical_symbol(symbols: pd.Series) -> pd.Series:
     """Trimmed, NFC-normalised, upper-case symbol, as the registry writes it."""
     return symbols.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).upper())

@@ -9,10 +9,13 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC: all ledger times are UTC instants and
@@ -20,23 +23,34 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+LINEAGE = "lineage"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Also makes it the SparkContext checkpoint folder, so ``DataFrame.checkpoint``
-    (used to cut the lineage of iterative jobs) writes there.
+    When only the SparkContext checkpoint folder was set (it lives under
+    ``<shared>/lineage``), the shared folder is derived from it. Also makes
+    ``<shared>/lineage`` the checkpoint folder when none is set, so
+    ``DataFrame.checkpoint`` (which cuts the lineage of iterative jobs) writes
+    to shared storage.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if not base and current:
+        root = current.rstrip("/").rsplit("/", 1)[0]
+        base = root.rsplit("/", 1)[0] if root.rsplit("/", 1)[-1] == LINEAGE else root
     if not base:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return os.path.dirname(current.rstrip("/"))
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder that every executor shares"
-        )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/lineage")
-    return base.rstrip("/")
+        # The warehouse folder is the session's other cluster-wide location.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder that every executor shares")
+        base = warehouse.rstrip("/") + "/ledgerscore-shared"
+        log.warning("spark.checkpoint.dir is not set; using %s", base)
+    base = base.rstrip("/")
+    if not current:
+        spark.sparkContext.setCheckpointDir(f"{base}/{LINEAGE}")
+    return base
 
 
 def job_dir(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -34,7 +34,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete snapshots of a versioned table, ascending."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -49,8 +50,8 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
-    versions = _versions(spark, path)
-    return versions[-1] if versions else None
+    found = versions(spark, path)
+    return found[-1] if found else None
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
