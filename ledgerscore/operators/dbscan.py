@@ -240,10 +240,10 @@ def large_small_star(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         e_next = checkpoint(e_next)
         # Converged when the edges form stars: each node has one link, and no
         # star centre is itself linked to a smaller node.
-        multi = e_next.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
-        chained = e_next.select(F.col("b").alias("a")).distinct().join(e_next.select("a"), "a").limit(1).count()
+        multi = e_next.groupBy("a").count().where(F.col("count") > 1).select("a")
+        chained = e_next.select(F.col("b").alias("a")).intersect(e_next.select("a"))
         e = e_next
-        if multi == 0 and chained == 0:
+        if multi.unionByName(chained).limit(1).count() == 0:
             break
     return e.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         e.select(F.col("b").alias("node"), F.col("b").alias("root"))
@@ -262,9 +262,12 @@ class DensityResult:
 def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = DensityParams()) -> DensityResult:
     """Run the density clustering over scaled wallets (columns s0..s{dims-1})."""
     cols = [f"s{j}" for j in range(dims)]
-    points = checkpoint(weighted_points(scaled, dims))
+    # Intermediates are persisted: their lineage is deterministic, so a lost
+    # executor's blocks are recomputed; only the iterative components job
+    # checkpoints.
+    points = weighted_points(scaled, dims).persist()
     pts, pairs = _blocked(points, dims, params)
-    pts, pairs = checkpoint(pts), checkpoint(pairs)
+    pts, pairs = pts.persist(), pairs.persist()
 
     base_cols = ["bid1", "bid2", "side", "pid", "weight", *cols]
     counts = (
@@ -275,7 +278,7 @@ def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = Densit
         .groupBy("pid")
         .agg(F.sum("partial").alias("neighbours"))
     )
-    pts = checkpoint(pts.join(counts, "pid").withColumn("core", F.col("neighbours") >= params.min_points))
+    pts = pts.join(counts, "pid").withColumn("core", F.col("neighbours") >= params.min_points).persist()
 
     core_pts = pts.where("core")
     links = (
@@ -292,7 +295,7 @@ def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = Densit
     )
     sizes = core_roots.groupBy("root").agg(F.sum("weight").alias("size"))
     numbered = dense_rank_within(sizes.select("root"), [], ["root"], out="cluster")
-    core_clusters = checkpoint(core_roots.join(numbered, "root").join(sizes, "root"))
+    core_clusters = core_roots.join(numbered, "root").join(sizes, "root").persist()
 
     labelled = pts.join(core_clusters.select("pid", "cluster"), "pid", "left").withColumn(
         "cluster", F.coalesce(F.col("cluster"), F.lit(-1))
@@ -316,7 +319,7 @@ def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = Densit
         .alias("role"),
         F.when(F.col("core"), F.col("cluster")).otherwise(F.coalesce("border_cluster", F.lit(-1))).cast("int").alias("cluster"),
     )
-    return DensityResult(points=checkpoint(result), components=core_clusters)
+    return DensityResult(points=result.persist(), components=core_clusters)
 
 
 def wallet_density(scaled: DataFrame, result: DensityResult, dims: int) -> DataFrame:

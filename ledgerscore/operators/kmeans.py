@@ -1,26 +1,33 @@
-"""K-means with seeded restarts.
-
-Each start is fitted by ``pyspark.ml.clustering.KMeans`` (k-means|| start) on
-the cached, wallet-ordered vectors. Its centres are then polished by Lloyd
-steps written as one aggregate each (assign every wallet to its nearest centre
-with native expressions, average per cluster), until the centres are the
-means of their own members. Only k x 18 centre values and one cost per start
-ever reach the Spark driver. The kept start is the one with least cost
-(sum of squared distances to own centres), ties to the lower start.
+"""K-means with seeded restarts, all starts advancing together.
+
+Every start gets its own k-means++ seeding (D^2-weighted draws, made with
+exponential keys ``-ln(u) / D^2`` so that one aggregate picks the next centre
+of every start at once) and then Lloyd iterations. One pass over the cached
+vectors serves all starts: an Arrow batch kernel assigns each wallet to the
+nearest centre of every start and folds counts, coordinate sums and costs,
+which Spark sums exactly (see ``moments``). A start stops when its centres
+are the means of their own members, which makes both laws exact: every centre
+is the mean of its cluster and every wallet is at its nearest centre.
+
+The kept start has the least cost (sum of squared distances to own centres),
+ties to the lower start. Only k x 18 numbers per start reach the Spark driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore import config
+from ledgerscore.functions.shipping import ship_with_tasks
+from ledgerscore.operators.moments import fit_frame, matrix, squared_distances, summed_statistics, uniform
+
+ship_with_tasks(__name__)
 
 WALLET = "userWallet"
 
@@ -30,6 +37,7 @@ class KMeansRun:
     start: int
     centres: list[list[float]]
     cost: float
+    iterations: int
 
 
 @dataclass
@@ -53,48 +61,119 @@ def _sq_dist(dims: int, centre: Sequence[float]) -> Column:
 
 
 def nearest(dims: int, centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    """(index of nearest centre, squared distance to it); ties go to the lower
-    index, so wallets with equal vectors share a label."""
+    """(index of the nearest centre, squared distance to it); ties go to the
+    lower index, so wallets with equal vectors share a label."""
     best = F.array_min(
         F.array(*[F.struct(_sq_dist(dims, c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centres)])
     )
     return best["i"].cast("int"), best["d"]
 
 
-def lloyd_step(data: DataFrame, dims: int, centres: list[list[float]]) -> tuple[list[list[float]], float]:
-    """Assign to nearest centre, return the members' means (empty clusters keep
-    their centre) and the cost of the assignment."""
-    idx, d = nearest(dims, centres)
+def _seed_step(data: DataFrame, dims: int, chosen: list[np.ndarray], seeds: list[int], step: int) -> list[np.ndarray]:
+    """Draw the next k-means++ centre of every start."""
+
+    def kernel(batches):
+        best = {}
+        for pdf in batches:
+            x, h = matrix(pdf, dims), pdf["h"].to_numpy()
+            for s, seed in enumerate(seeds):
+                u = uniform(h, seed * 1_000_003 + step)
+                if step == 0:
+                    key = -np.log(u)
+                else:
+                    d2 = squared_distances(x, chosen[s]).min(axis=1)
+                    with np.errstate(divide="ignore"):
+                        key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
+                i = int(np.argmin(key))
+                cand = (float(key[i]), int(h[i]), x[i].tolist())
+                if np.isfinite(cand[0]) and (s not in best or cand[:2] < best[s][:2]):
+                    best[s] = cand
+        yield pd.DataFrame(
+            {
+                "start": pd.Series(list(best.keys()), dtype="int32"),
+                "key": [b[0] for b in best.values()],
+                "h": pd.Series([b[1] for b in best.values()], dtype="int64"),
+                "vec": [b[2] for b in best.values()],
+            }
+        )
+
     rows = (
-        data.select(idx.alias("c"), d.alias("d"), *[F.col(f"s{j}") for j in range(dims)])
-        .groupBy("c")
-        .agg(F.sum("d").alias("cost"), *[F.avg(f"s{j}").alias(f"m{j}") for j in range(dims)])
+        data.mapInPandas(kernel, "start int, key double, h long, vec array<double>")
+        .groupBy("start")
+        .agg(F.min(F.struct("key", "h", "vec")).alias("b"))
         .collect()
     )
-    means = [list(c) for c in centres]
-    cost = 0.0
-    for r in rows:
-        means[r["c"]] = [float(r[f"m{j}"]) for j in range(dims)]
-        cost += float(r["cost"])
-    return means, cost
-
-
-def polish(data: DataFrame, dims: int, centres: list[list[float]], max_steps: int = 50) -> tuple[list[list[float]], float]:
-    """Lloyd steps until the centres equal the means of their members."""
-    for _ in range(max_steps):
-        means, cost = lloyd_step(data, dims, centres)
-        moved = max(abs(a - b) for m, c in zip(means, centres) for a, b in zip(m, c)) if means else 0.0
-        centres = means
-        if moved <= 1e-12:
-            break
-    _, cost = lloyd_step(data, dims, centres)
-    return centres, cost
+    picked = {r["start"]: np.array(r["b"]["vec"]) for r in rows}
+    return [
+        np.vstack([chosen[s], picked[s][None, :]]) if step else picked[s][None, :]
+        for s in range(len(seeds))
+    ]
+
+
+def _lloyd_statistics(data: DataFrame, dims: int, centres: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Per start: member counts, coordinate sums and cost of the assignment."""
+    ks = [c.shape[0] for c in centres]
+    sizes = [k + k * dims + 1 for k in ks]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+
+    def fold(pdf: pd.DataFrame) -> np.ndarray:
+        x = matrix(pdf, dims)
+        out = np.zeros(offsets[-1])
+        for s, c in enumerate(centres):
+            d2 = squared_distances(x, c)
+            idx = np.argmin(d2, axis=1)
+            k = c.shape[0]
+            counts = np.bincount(idx, minlength=k).astype(np.float64)
+            sums = np.zeros((k, dims))
+            np.add.at(sums, idx, x)
+            cost = float(d2[np.arange(len(idx)), idx].sum())
+            out[offsets[s] : offsets[s + 1]] = np.concatenate([counts, sums.ravel(), [cost]])
+        return out
+
+    flat = summed_statistics(data, fold, int(offsets[-1]))
+    result = []
+    for s, k in enumerate(ks):
+        part = flat[offsets[s] : offsets[s + 1]]
+        result.append((part[:k], part[k : k + k * dims].reshape(k, dims), float(part[-1])))
+    return result
 
 
 def distinct_vectors(data: DataFrame, dims: int) -> int:
     return data.select(*[f"s{j}" for j in range(dims)]).distinct().count()
 
 
+def fit_kmeans(
+    data: DataFrame,
+    k: int,
+    seeds: Sequence[int],
+    dims: int,
+    max_iter: int = 300,
+) -> list[KMeansRun]:
+    """Fit one K-means per seed over the prepared ``fit_frame`` rows."""
+    seeds = list(seeds)
+    centres: list[np.ndarray] = []
+    for step in range(k):
+        centres = _seed_step(data, dims, centres, seeds, step)
+    active = set(range(len(seeds)))
+    costs = [float("inf")] * len(seeds)
+    iterations = [0] * len(seeds)
+    for _ in range(max_iter):
+        if not active:
+            break
+        order = sorted(active)
+        stats = _lloyd_statistics(data, dims, [centres[s] for s in order])
+        for s, (counts, sums, cost) in zip(order, stats):
+            costs[s] = cost
+            iterations[s] += 1
+            means = centres[s].copy()
+            filled = counts > 0
+            means[filled] = sums[filled] / counts[filled][:, None]
+            if np.array_equal(means, centres[s]):
+                active.discard(s)
+            centres[s] = means
+    return [KMeansRun(i, centres[i].tolist(), costs[i], iterations[i]) for i in range(len(seeds))]
+
+
 def kmeans(
     scaled: DataFrame,
     k: int = config.JOB_CLUSTERS,
@@ -102,40 +181,21 @@ def kmeans(
     seed: int = config.SEED,
     dims: int = len(config.CLUSTER_FEATURES),
     max_iter: int = 300,
-    parallel_starts: int = 4,
 ) -> KMeansResult:
     """Best-of-``starts`` K-means over scaled wallets (columns s0..s{dims-1}).
 
-    k is capped at the number of distinct vectors. Each start uses seed
-    ``seed + start``. Starts are independent jobs and run concurrently.
+    k is capped at the number of distinct vectors. Start ``i`` is seeded with
+    ``seed + i``.
     """
-    cols = [f"s{j}" for j in range(dims)]
-    partitions = int(scaled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    data = (
-        scaled.select(WALLET, *cols)
-        .repartition(partitions, WALLET)
-        .sortWithinPartitions(WALLET)
-        .withColumn("features", array_to_vector(F.array(*cols)))
-        .persist()
-    )
+    data = fit_frame(scaled, dims)
     k = max(1, min(k, distinct_vectors(data, dims)))
-
-    def run(start: int) -> KMeansRun:
-        model = KMeans(k=k, seed=seed + start, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(data)
-        centres = [list(map(float, c)) for c in model.clusterCenters()]
-        centres, cost = polish(data, dims, centres)
-        return KMeansRun(start, centres, cost)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_starts)) as pool:
-        runs = list(pool.map(run, range(starts)))
+    runs = fit_kmeans(data, k, [seed + i for i in range(starts)], dims, max_iter)
+    data.unpersist()
     chosen = min(range(len(runs)), key=lambda i: (runs[i].cost, i))
     centres = runs[chosen].centres
     idx, _ = nearest(dims, centres)
     centre_of = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
     labels = scaled.select(
-        WALLET,
-        idx.alias("cluster"),
-        F.array(*[F.col(c) for c in cols]).alias("scaled"),
+        WALLET, idx.alias("cluster"), F.array(*[F.col(f"s{j}") for j in range(dims)]).alias("scaled")
     ).withColumn("centre", centre_of[F.col("cluster")])
-    data.unpersist()
     return KMeansResult(labels=labels, runs=runs, chosen=chosen)

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerscore.session import checkpoint
 
+# Up to this many rows are ranked in one window task.
+SMALL_ROWS = 1_000_000
+
 
 def dense_rank_within(
     df: DataFrame,
@@ -29,6 +32,11 @@ def dense_rank_within(
     """Add ``out`` = 0-based position of each row within its group, ordered by
     ``order_cols`` (rows must be distinct on group + order columns)."""
     spark = df.sparkSession
+    order = [F.col(k).asc_nulls_first() for k in order_cols]
+    if df.count() <= SMALL_ROWS:
+        # Checked small: one window task is cheaper than bucketing.
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
     ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).withColumn(
