@@ -107,3 +107,87 @@ def has_value(payload: Column, key: str) -> Column:
     """True when the object holds ``key`` with a non-null value."""
     value = payload_field(payload, key)
     return F.coalesce(value.isNotNull() & ~F.is_variant_null(value), F.lit(False))
+
+
+# Staged evaluation over a DataFrame. Catalyst keeps a projection separate when
+# merging it would repeat an expensive expression, so each stage below runs
+# once per row: parse the payload, pick each field, classify it, convert it.
+
+PAYLOAD_KEYS = {"amount": "_amt", "assetPriceUSD": "_prc", "assetSymbol": "_sym"}
+
+
+def with_payload_parts(df, column: str = "actionData", keys: dict[str, str] = PAYLOAD_KEYS):
+    """Adds ``_obj`` (payload is an object) and, per key, the field's variant
+    (``<p>``), kind (``<p>_kind``), text (``<p>_text``) and the double its
+    number rule gives (``<p>_num``)."""
+    parsed = df.withColumn("_p", parse_payload(F.col(column), df.schema[column].dataType))
+    fields = parsed.withColumns(
+        {"_obj": is_object(F.col("_p")), **{p: payload_field(F.col("_p"), k) for k, p in keys.items()}}
+    ).drop("_p")
+    kinds = fields.withColumns(
+        {
+            **{f"{p}_kind": variant_kind(F.col(p)) for p in keys.values()},
+            **{f"{p}_text": F.try_variant_get(F.col(p), "$", "string") for p in keys.values()},
+        }
+    )
+    numbers = {}
+    for p in keys.values():
+        kind, text = F.col(f"{p}_kind"), F.col(f"{p}_text")
+        trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+        numeric = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL")
+        candidate = F.when(kind == "STRING", F.when(trimmed.rlike(NUMBER_TEXT), trimmed)).when(numeric, text)
+        numbers[f"{p}_x"] = candidate.try_cast("double")
+    converted = kinds.withColumns(numbers)
+    return converted.withColumns({f"{p}_num": finite_or_null(F.col(f"{p}_x")) for p in keys.values()}).drop(
+        *[f"{p}_x" for p in keys.values()]
+    )
+
+
+def part_number(prefix: str, default: float = 0.0) -> Column:
+    """The ledger number of a staged field: default when absent or not an
+    object, NULL for JSON null or a non-number."""
+    value = F.col(prefix)
+    return (
+        F.when(~F.col("_obj") | value.isNull(), F.lit(default))
+        .when(F.is_variant_null(value), F.lit(None).cast("double"))
+        .otherwise(F.col(f"{prefix}_num"))
+    )
+
+
+def part_text(prefix: str, default: str = "") -> Column:
+    """The ledger text of a staged field, exactly as written."""
+    value = F.col(prefix)
+    return (
+        F.when(~F.col("_obj") | value.isNull(), F.lit(default))
+        .when(F.is_variant_null(value), F.lit(None).cast("string"))
+        .when(F.col(f"{prefix}_kind") == "STRING", F.col(f"{prefix}_text"))
+        .otherwise(F.to_json(value))
+    )
+
+
+def part_raw_text(prefix: str) -> Column:
+    """A staged field as written: string content, or JSON text of a number."""
+    return F.when(F.col(f"{prefix}_kind") == "STRING", F.col(f"{prefix}_text")).otherwise(F.to_json(F.col(prefix)))
+
+
+def part_present(prefix: str) -> Column:
+    """The object holds the key with a non-null value."""
+    value = F.col(prefix)
+    return F.coalesce(value.isNotNull() & ~F.is_variant_null(value), F.lit(False))
+
+
+def part_valid_number(prefix: str) -> Column:
+    """The object holds the key with a value that reads as a number."""
+    return part_present(prefix) & F.col(f"{prefix}_num").isNotNull()
+
+
+def filter_after_projection(df, condition: Column):
+    """Rows of ``df`` where ``condition`` (over its projected columns) holds,
+    evaluated after the projection. A plain filter would be pushed below the
+    staged projections with every column definition inlined, repeating the
+    payload parse many times per row; a filter on generated output stays put."""
+    return (
+        df.select(F.explode(F.array(F.struct(condition.alias("_keep"), F.struct(*df.columns).alias("_row")))).alias("_g"))
+        .where(F.col("_g._keep"))
+        .select("_g._row.*")
+    )

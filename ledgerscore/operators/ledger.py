@@ -25,35 +25,28 @@ ship_with_tasks(__name__)
 LEDGER_COLUMNS = ("doc_id", "userWallet", "txHash", "ts", "action", "amount", "price_usd", "asset", "amount_usd")
 
 
-def parsed_payload(raw: DataFrame, column: str = "actionData") -> Column:
-    return P.parse_payload(F.col(column), raw.schema[column].dataType)
-
-
-def payload_columns(raw: DataFrame, column: str = "actionData") -> list[Column]:
-    """amount, price_usd and asset with their defaults, plus amount_usd."""
-    payload = parsed_payload(raw, column)
-    amount = P.payload_number(payload, "amount")
-    price = P.payload_number(payload, "assetPriceUSD")
-    return [
-        amount.alias("amount"),
-        price.alias("price_usd"),
-        P.payload_text(payload, "assetSymbol").alias("asset"),
-        (amount * price).alias("amount_usd"),
-    ]
+def with_payload_values(raw: DataFrame, column: str = "actionData") -> DataFrame:
+    """Adds amount, price_usd and asset with their defaults, plus amount_usd,
+    and the staged payload parts they come from (``_``-prefixed)."""
+    parts = P.with_payload_parts(raw, column)
+    values = parts.withColumns(
+        {
+            "amount": P.part_number("_amt"),
+            "price_usd": P.part_number("_prc"),
+            "asset": P.part_text("_sym"),
+        }
+    )
+    return values.withColumn("amount_usd", F.col("amount") * F.col("price_usd"))
 
 
 def normalize_ledger(raw: DataFrame, keep_doc_id: bool = True) -> DataFrame:
     """Typed ledger rows of the documents whose wallet is known; repeated
     documents stay. Accepts the payload as JSON text or as a VARIANT."""
-    keys = [F.col("doc_id")] if keep_doc_id and "doc_id" in raw.columns else []
-    return raw.where(F.col("userWallet").isNotNull()).select(
-        *keys,
-        F.col("userWallet"),
-        F.col("txHash"),
-        epoch_to_timestamp(F.col("timestamp")).alias("ts"),
-        F.col("action"),
-        *payload_columns(raw),
+    keys = ["doc_id"] if keep_doc_id and "doc_id" in raw.columns else []
+    known = raw.where(F.col("userWallet").isNotNull()).select(
+        *keys, "userWallet", "txHash", epoch_to_timestamp(F.col("timestamp")).alias("ts"), "action", "actionData"
     )
+    return with_payload_values(known).select(*keys, *LEDGER_COLUMNS[1:])
 
 
 def filter_action(ledger: DataFrame, action: str) -> DataFrame:

@@ -39,22 +39,19 @@ def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount, USD price and symbol of every document's payload, with the
     defaults for absent keys and non-object payloads."""
-    raw = raw_documents(spark, tables_dir)
-    cols = L.payload_columns(raw)
-    return raw.select("doc_id", *cols[:3])
+    raw = raw_documents(spark, tables_dir).select("doc_id", "actionData")
+    return L.with_payload_values(raw).select("doc_id", "amount", "price_usd", "asset")
 
 
 def numeric_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload amounts as written (raw) and as numbers (value), for the
     documents whose payload object holds a non-null amount."""
-    raw = raw_documents(spark, tables_dir)
-    parsed = raw.select("doc_id", L.parsed_payload(raw).alias("_p"))
-    amount = P.payload_field(F.col("_p"), "amount")
-    return parsed.where(P.has_value(F.col("_p"), "amount")).select(
-        "doc_id",
-        P.variant_raw_text(amount).alias("raw"),
-        P.variant_number(amount).alias("value"),
+    raw = raw_documents(spark, tables_dir).select("doc_id", "actionData")
+    parts = P.with_payload_parts(raw).select(
+        "doc_id", (F.col("_obj") & P.part_present("_amt")).alias("_has"),
+        P.part_raw_text("_amt").alias("raw"), F.col("_amt_num").alias("value"),
     )
+    return P.filter_after_projection(parts, F.col("_has")).drop("_has")
 
 
 def usd_value(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,20 +93,23 @@ BORROW_ROWS_SQL = f"WITH {_LEDGER} SELECT * FROM ledger WHERE action = 'borrow'"
 
 _ACTION_LIST = ", ".join(f"'{a}'" for a in config.ACTIONS)
 
-_WALLET_STATE = f"""{_LEDGER}, state AS (
-  SELECT userWallet,
-    count(txHash) AS total_transactions, min(ts) AS first_tx_time, max(ts) AS last_tx_time,
-    count(DISTINCT asset) AS num_unique_assets,
-    {", ".join(
+def _state(source: str = "ledger", keys: str = "userWallet") -> str:
+    """Per-group aggregate state of ledger rows, as the body of a CTE."""
+    per_action = ", ".join(
         f"sum(amount_usd) FILTER (WHERE action = '{a}') AS {a}_sum, "
         f"count(*) FILTER (WHERE action = '{a}') AS {a}_n, "
         f"avg(amount_usd) FILTER (WHERE action = '{a}') AS {a}_avg, "
         f"min(ts) FILTER (WHERE action = '{a}') AS {a}_first, "
         f"max(ts) FILTER (WHERE action = '{a}') AS {a}_last"
         for a in config.ACTIONS
-    )}
-  FROM ledger GROUP BY userWallet
-)"""
+    )
+    return f"""SELECT {keys},
+    count(txHash) AS total_transactions, min(ts) AS first_tx_time, max(ts) AS last_tx_time,
+    count(DISTINCT asset) AS num_unique_assets, {per_action}
+  FROM {source} GROUP BY {keys}"""
+
+
+_WALLET_STATE = f"{_LEDGER}, state AS ({_state()})"
 
 
 def _ratio(num: str, den: str) -> str:
@@ -114,33 +117,37 @@ def _ratio(num: str, den: str) -> str:
     return f"(CASE WHEN {den} = 0 OR NOT isfinite({q}) THEN 0.0 ELSE {q} END)"
 
 
-_FEATURE_COLUMNS = ",\n    ".join(
-    [
-        "userWallet",
-        "CAST(total_transactions AS BIGINT) AS total_transactions",
-        "first_tx_time",
-        "last_tx_time",
-        "CAST(num_unique_assets AS BIGINT) AS num_unique_assets",
-        f"coalesce({_days('first_tx_time', 'last_tx_time')}, 0) AS wallet_age_days",
-    ]
-    + [
-        c
-        for a in config.ACTIONS
-        for c in (
-            f"coalesce({a}_sum, 0.0) AS {a}_total_amount_usd",
-            f"CAST({a}_n AS BIGINT) AS {a}_num_actions",
-            f"coalesce({a}_avg, 0.0) AS {a}_avg_amount_usd",
-            f"{a}_first AS {a}_first_action_time",
-            f"{a}_last AS {a}_last_action_time",
-            f"coalesce(CAST({_days(f'{a}_first', f'{a}_last')} AS DOUBLE) / {a}_n, 0.0) AS {a}_frequency_days",
-            f"coalesce({_days(f'{a}_last', _AS_OF)}, 0) AS {a}_last_action_age_days",
-        )
-    ]
-    + [
-        f"{_ratio('coalesce(repay_sum, 0.0)', 'coalesce(borrow_sum, 0.0)')} AS repay_to_borrow_ratio_usd",
-        f"{_ratio('liquidationcall_n', 'borrow_n')} AS liquidation_ratio",
-    ]
-)
+def _feature_columns(as_of: str = _AS_OF, keys: str = "userWallet") -> str:
+    return ",\n    ".join(
+        [
+            keys,
+            "CAST(total_transactions AS BIGINT) AS total_transactions",
+            "first_tx_time",
+            "last_tx_time",
+            "CAST(num_unique_assets AS BIGINT) AS num_unique_assets",
+            f"coalesce({_days('first_tx_time', 'last_tx_time')}, 0) AS wallet_age_days",
+        ]
+        + [
+            c
+            for a in config.ACTIONS
+            for c in (
+                f"coalesce({a}_sum, 0.0) AS {a}_total_amount_usd",
+                f"CAST({a}_n AS BIGINT) AS {a}_num_actions",
+                f"coalesce({a}_avg, 0.0) AS {a}_avg_amount_usd",
+                f"{a}_first AS {a}_first_action_time",
+                f"{a}_last AS {a}_last_action_time",
+                f"coalesce(CAST({_days(f'{a}_first', f'{a}_last')} AS DOUBLE) / {a}_n, 0.0) AS {a}_frequency_days",
+                f"coalesce({_days(f'{a}_last', as_of)}, 0) AS {a}_last_action_age_days",
+            )
+        ]
+        + [
+            f"{_ratio('coalesce(repay_sum, 0.0)', 'coalesce(borrow_sum, 0.0)')} AS repay_to_borrow_ratio_usd",
+            f"{_ratio('liquidationcall_n', 'borrow_n')} AS liquidation_ratio",
+        ]
+    )
+
+
+_FEATURE_COLUMNS = _feature_columns()
 
 _FEATURES = f"""{_WALLET_STATE}, features AS (
   SELECT {_FEATURE_COLUMNS}
@@ -415,3 +422,87 @@ SELECT algorithm, cluster, count(*) AS wallets, count(fw) AS matched,
     AS mean_features,
   avg(behavior_proxy) AS mean_proxy
 FROM j GROUP BY algorithm, cluster"""
+
+
+# Validation: the same staged payload fields as the ledger rows, over all documents.
+_CHECKED = "is_obj AND NOT coalesce(action = 'liquidationcall', false)"
+
+
+def _valid_number(prefix: str) -> str:
+    return f"({prefix}_t IS NOT NULL AND {prefix}_t <> 'NULL' AND {_value_number(f'{prefix}_t', f'{prefix}_s')} IS NOT NULL)"
+
+
+_FLAGS = f"""{_EXTRACTED}, flags AS (
+  SELECT doc_id, userWallet, action,
+    userWallet IS NULL AS null_wallet,
+    "timestamp" IS NULL AS null_time,
+    NOT coalesce(action IN ({_ACTION_LIST}), false) AS unlisted_action,
+    NOT is_obj AS bad_payload,
+    {_CHECKED} AND NOT {_valid_number('amount')} AS bad_amount,
+    {_CHECKED} AND NOT {_valid_number('price')} AS bad_price,
+    {_CHECKED} AND (symbol_t IS NULL OR symbol_t = 'NULL') AS no_symbol
+  FROM extracted
+)"""
+
+_REASON_LIST = "list_sort(list_filter([" + ", ".join(
+    f"CASE WHEN {c} THEN '{c}' END" for c in config.QUARANTINE_CODES
+) + "], lambda x: x IS NOT NULL))"
+
+QUARANTINE_SQL = f"""WITH {_FLAGS}
+SELECT doc_id, userWallet, action, {_REASON_LIST} AS reasons FROM flags WHERE len({_REASON_LIST}) > 0"""
+
+QUALITY_REPORT_SQL = f"""WITH {_FLAGS}
+SELECT 'total_rows' AS "check", CAST(count(*) AS BIGINT) AS rows FROM lending_tx
+UNION ALL SELECT 'exact_repeat', CAST((SELECT count(*) FROM lending_tx) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lending_tx)) AS BIGINT)
+UNION ALL {" UNION ALL ".join(f"SELECT '{c}', CAST(count(*) FILTER (WHERE {c}) AS BIGINT) FROM flags" for c in config.QUARANTINE_CODES)}"""
+
+REPEATED_HASHES_SQL = """SELECT txHash, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT userWallet) AS BIGINT) AS wallets,
+  list_sort(list_distinct(coalesce(list(action) FILTER (WHERE action IS NOT NULL), []))) AS actions
+FROM lending_tx WHERE txHash IS NOT NULL GROUP BY txHash HAVING count(*) >= 2"""
+
+_CURRENT_DOCS = """current_docs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY updatedAt DESC) AS rn
+    FROM (SELECT * FROM lending_tx UNION ALL SELECT * FROM lending_tx_updates)
+  ) WHERE rn = 1
+)"""
+
+LATEST_DOCUMENTS_SQL = f"WITH {_CURRENT_DOCS} SELECT * FROM current_docs"
+
+_CURRENT_COLUMNS = ", ".join(
+    ["userWallet", "total_transactions", "num_unique_assets", "wallet_age_days"]
+    + [f"{a}_{c}" for a in ("deposit", "borrow", "repay")
+       for c in ("total_amount_usd", "num_actions", "frequency_days", "last_action_age_days")]
+    + ["liquidationcall_num_actions", "repay_to_borrow_ratio_usd", "liquidation_ratio"]
+)
+
+CURRENT_FEATURES_SQL = (
+    f"WITH {_CURRENT_DOCS}, "
+    + _FEATURES.replace("  FROM lending_tx\n), fields AS (", "  FROM current_docs\n), fields AS (")
+    + f" SELECT {_CURRENT_COLUMNS} FROM features"
+)
+
+_SNAPSHOTS = "(VALUES " + ", ".join(
+    f"(TIMESTAMPTZ '2023-{m:02d}-01 00:00:00+00')" for m in range(2, 8)
+) + ") AS s(as_of)"
+
+SNAPSHOT_FEATURES_SQL = f"""WITH {_LEDGER}, snap AS (
+  SELECT s.as_of, l.* FROM ledger l JOIN {_SNAPSHOTS} ON l.ts < s.as_of
+), state AS ({_state("snap", "as_of, userWallet")}), features AS (
+  SELECT {_feature_columns("as_of", "as_of, userWallet")} FROM state
+)
+SELECT as_of, userWallet, {_VECTOR} AS features FROM features"""
+
+SCALED_USD_SQL = f"""WITH {_LEDGER}, l AS (
+  SELECT *, row_number() OVER () AS rid,
+    upper(nfc_normalize(regexp_replace(asset, '^\\s+|\\s+$', '', 'g'))) AS canon
+  FROM ledger
+), m AS (
+  SELECT l.rid, arg_max(r.decimals, r.listed_at) AS decimals
+  FROM l JOIN reserve_assets r
+    ON r.symbol = l.canon AND r.listed_at <= l.ts AND (r.delisted_at IS NULL OR l.ts < r.delisted_at)
+  GROUP BY l.rid
+)
+SELECT l.doc_id, l.userWallet, l.ts, l.asset, CAST(m.decimals AS INTEGER) AS decimals,
+  l.amount / pow(10.0, m.decimals) AS tokens, l.amount / pow(10.0, m.decimals) * l.price_usd AS usd_scaled
+FROM l LEFT JOIN m USING (rid)"""

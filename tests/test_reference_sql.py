@@ -7,6 +7,7 @@ import pytest
 from ledgerscore.plans import clustering_jobs as CJ
 from ledgerscore.plans import feature_jobs as FJ
 from ledgerscore.plans import label_jobs as LB
+from ledgerscore.plans import landing_jobs as LD
 from ledgerscore.plans import ledger_jobs as LJ
 from ledgerscore.plans import reference_sql as SQL
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -18,6 +19,14 @@ CASES = [
     (LJ.numeric_coerce, SQL.NUMERIC_AMOUNTS_SQL, None),
     (LJ.usd_value, SQL.USD_VALUES_SQL, None),
     (LJ.action_filter, SQL.BORROW_ROWS_SQL, None),
+    (LJ.usd_value_scaled, SQL.SCALED_USD_SQL, None),
+    (LD.ledger_quarantine, SQL.QUARANTINE_SQL, None),
+    (LD.ledger_quality_report, SQL.QUALITY_REPORT_SQL, (0,)),
+    (LD.repeated_tx_hashes, SQL.REPEATED_HASHES_SQL, (0,)),
+    (LD.ledger_upsert, SQL.LATEST_DOCUMENTS_SQL, (0,)),
+    (LD.ledger_ingest, SQL.LEDGER_ROWS_SQL, None),
+    (LD.wallet_features_current, SQL.CURRENT_FEATURES_SQL, (0,)),
+    (FJ.wallet_features_snapshots, SQL.SNAPSHOT_FEATURES_SQL, (0, 1)),
     (FJ.wallet_activity, SQL.WALLET_ACTIVITY_SQL, (0,)),
     (FJ.wallet_distinct_assets, SQL.WALLET_DISTINCT_ASSETS_SQL, (0,)),
     (FJ.wallet_age, SQL.WALLET_AGE_SQL, (0,)),
