@@ -31,6 +31,10 @@ ship_with_tasks(__name__)
 
 WALLET = "userWallet"
 
+# Up to this many per-partition seeding candidates are compared on the Spark
+# driver; beyond it Spark picks the least key per start.
+CANDIDATE_LIMIT = 100_000
+
 
 @dataclass
 class KMeansRun:
@@ -97,13 +101,17 @@ def _seed_step(data: DataFrame, dims: int, chosen: list[np.ndarray], seeds: list
             }
         )
 
-    rows = (
-        data.mapInPandas(kernel, "start int, key double, h long, vec array<double>")
-        .groupBy("start")
-        .agg(F.min(F.struct("key", "h", "vec")).alias("b"))
-        .collect()
-    )
-    picked = {r["start"]: np.array(r["b"]["vec"]) for r in rows}
+    candidates = data.mapInPandas(kernel, "start int, key double, h long, vec array<double>")
+    if data.rdd.getNumPartitions() * len(seeds) <= CANDIDATE_LIMIT:
+        best: dict[int, tuple] = {}
+        for r in candidates.collect():
+            cand = (r["key"], r["h"], r["vec"])
+            if r["start"] not in best or cand[:2] < best[r["start"]][:2]:
+                best[r["start"]] = cand
+        picked = {s: np.array(b[2]) for s, b in best.items()}
+    else:
+        rows = candidates.groupBy("start").agg(F.min(F.struct("key", "h", "vec")).alias("b")).collect()
+        picked = {r["start"]: np.array(r["b"]["vec"]) for r in rows}
     return [
         np.vstack([chosen[s], picked[s][None, :]]) if step else picked[s][None, :]
         for s in range(len(seeds))

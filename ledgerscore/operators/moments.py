@@ -2,15 +2,17 @@
 
 Each iteration is one pass over the cached wallet vectors: an Arrow batch
 kernel folds the rows of a partition into fixed-size sufficient statistics
-(counts, sums, cross-products, costs) and emits them as ``(stat, value)``
-rows; Spark sums each statistic across partitions as an exact DECIMAL, so the
-totals do not depend on the order in which partial results arrive, and a
-fixed seed gives bit-identical models. Only the summed statistics (a few
-thousand numbers, independent of the data size) reach the Spark driver.
+(counts, sums, cross-products, costs). The per-partition vectors are added
+either on the Spark driver with ``math.fsum`` (while partitions x statistics
+is small) or by Spark as exact DECIMAL sums; both are independent of the order
+in which partial results arrive, so a fixed seed gives bit-identical models.
+Only statistics of fixed size (a few thousand numbers per partition or in
+total, independent of the number of wallets) reach the Spark driver.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -76,22 +78,37 @@ def uniform(h: np.ndarray, salt: int) -> np.ndarray:
     return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
+# Up to this many partial values (partitions x statistics) are collected and
+# summed on the Spark driver; beyond it Spark sums them.
+COLLECT_LIMIT = 2_000_000
+
+
 def summed_statistics(
     data: DataFrame, fold: Callable[[pd.DataFrame], np.ndarray], size: int
 ) -> np.ndarray:
     """Sum ``fold(batch)`` (a vector of ``size`` numbers) over all rows.
 
-    ``fold`` runs in the tasks on each Arrow batch; per-partition vectors are
-    summed exactly across partitions by Spark.
+    ``fold`` runs in the tasks on each Arrow batch and folds a partition into
+    one vector. When partitions x size is within ``COLLECT_LIMIT`` the vectors
+    come back as they are and are added with ``math.fsum`` (correctly rounded,
+    so independent of arrival order); otherwise Spark adds them as exact
+    decimals. Either way the total is the same whatever the task timing.
     """
 
-    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size)
         for pdf in batches:
             if len(pdf):
                 total += fold(pdf)
-        total = np.nan_to_num(total, nan=0.0, posinf=0.0, neginf=0.0)
-        yield pd.DataFrame({"stat": np.arange(size, dtype=np.int32), "value": total})
+        yield pd.DataFrame({"v": [np.nan_to_num(total, nan=0.0, posinf=0.0, neginf=0.0)]})
+
+    if data.rdd.getNumPartitions() * size <= COLLECT_LIMIT:
+        vectors = [r["v"] for r in data.mapInPandas(partials, "v array<double>").collect()]
+        return np.array([math.fsum(column) for column in zip(*vectors)]) if vectors else np.zeros(size)
+
+    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for out in partials(batches):
+            yield pd.DataFrame({"stat": np.arange(size, dtype=np.int32), "value": out["v"].iloc[0]})
 
     rows = (
         data.mapInPandas(kernel, "stat int, value double")
