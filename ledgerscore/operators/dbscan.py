@@ -21,7 +21,9 @@ Plan:
 4. Pass 2 (core points only): each block pair emits a spanning forest of its
    core-core links (a star per local component), never all pairs.
 5. Connected components of that forest by alternating large-star / small-star
-   rounds (Kiveris et al., SoCC 2014), checkpointed each round.
+   rounds (Kiveris et al., SoCC 2014). Each round refers to the previous
+   round's edges several times, so every round is checkpointed: without the
+   cut the plan would grow exponentially with the rounds.
 6. Pass 3 (non-core points against core points): the lowest cluster number
    among each point's core neighbours.
 
@@ -242,8 +244,9 @@ def large_small_star(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         # star centre is itself linked to a smaller node.
         multi = e_next.groupBy("a").count().where(F.col("count") > 1).select("a")
         chained = e_next.select(F.col("b").alias("a")).intersect(e_next.select("a"))
+        done = multi.unionByName(chained).limit(1).count() == 0
         e = e_next
-        if multi.unionByName(chained).limit(1).count() == 0:
+        if done:
             break
     return e.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         e.select(F.col("b").alias("node"), F.col("b").alias("root"))
@@ -262,12 +265,13 @@ class DensityResult:
 def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = DensityParams()) -> DensityResult:
     """Run the density clustering over scaled wallets (columns s0..s{dims-1})."""
     cols = [f"s{j}" for j in range(dims)]
-    # Intermediates are persisted: their lineage is deterministic, so a lost
-    # executor's blocks are recomputed; only the iterative components job
-    # checkpoints.
+    # Each pass reads the previous one's output several times (once per side
+    # of a block pair), so pass outputs are checkpointed: that keeps the
+    # logical plans small and gives recomputation after a lost executor a
+    # short way back.
     points = weighted_points(scaled, dims).persist()
     pts, pairs = _blocked(points, dims, params)
-    pts, pairs = pts.persist(), pairs.persist()
+    pts, pairs = checkpoint(pts), checkpoint(pairs)
 
     base_cols = ["bid1", "bid2", "side", "pid", "weight", *cols]
     counts = (
@@ -278,7 +282,7 @@ def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = Densit
         .groupBy("pid")
         .agg(F.sum("partial").alias("neighbours"))
     )
-    pts = pts.join(counts, "pid").withColumn("core", F.col("neighbours") >= params.min_points).persist()
+    pts = checkpoint(pts.join(counts, "pid").withColumn("core", F.col("neighbours") >= params.min_points))
 
     core_pts = pts.where("core")
     links = (
@@ -295,7 +299,7 @@ def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = Densit
     )
     sizes = core_roots.groupBy("root").agg(F.sum("weight").alias("size"))
     numbered = dense_rank_within(sizes.select("root"), [], ["root"], out="cluster")
-    core_clusters = core_roots.join(numbered, "root").join(sizes, "root").persist()
+    core_clusters = checkpoint(core_roots.join(numbered, "root").join(sizes, "root"))
 
     labelled = pts.join(core_clusters.select("pid", "cluster"), "pid", "left").withColumn(
         "cluster", F.coalesce(F.col("cluster"), F.lit(-1))
@@ -319,7 +323,7 @@ def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = Densit
         .alias("role"),
         F.when(F.col("core"), F.col("cluster")).otherwise(F.coalesce("border_cluster", F.lit(-1))).cast("int").alias("cluster"),
     )
-    return DensityResult(points=result.persist(), components=core_clusters)
+    return DensityResult(points=checkpoint(result), components=core_clusters)
 
 
 def wallet_density(scaled: DataFrame, result: DensityResult, dims: int) -> DataFrame:

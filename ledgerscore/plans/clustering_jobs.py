@@ -55,7 +55,9 @@ def cluster_labels(scaled: DataFrame, algorithm: str, n_clusters: int = config.D
 def score_scaled(scaled: DataFrame, algorithm: str, n_clusters: int = config.DEFAULT_CLUSTERS) -> DataFrame:
     """Cluster and score: ``userWallet, credit_score, cluster``."""
     labels = cluster_labels(scaled, algorithm, n_clusters)
-    labelled = scaled.select(WALLET, "behavior_proxy").join(labels, WALLET)
+    # Scoring reads the labels three times (cluster ranges, band ranking,
+    # placement); they are computed once.
+    labelled = scaled.select(WALLET, "behavior_proxy").join(labels, WALLET).persist()
     return SG.score_in_band(labelled).select(WALLET, "credit_score", "cluster")
 
 
