@@ -265,13 +265,13 @@ class DensityResult:
 def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = DensityParams()) -> DensityResult:
     """Run the density clustering over scaled wallets (columns s0..s{dims-1})."""
     cols = [f"s{j}" for j in range(dims)]
-    # Each pass reads the previous one's output several times (once per side
-    # of a block pair), so pass outputs are checkpointed: that keeps the
-    # logical plans small and gives recomputation after a lost executor a
-    # short way back.
+    # A pass reads its input several times (once per side of a block pair),
+    # so the outputs of the passes are checkpointed: that keeps the logical
+    # plans small and gives recomputation after a lost executor a short way
+    # back. Inputs with small plans are only persisted.
     points = weighted_points(scaled, dims).persist()
     pts, pairs = _blocked(points, dims, params)
-    pts, pairs = checkpoint(pts), checkpoint(pairs)
+    pts, pairs = pts.persist(), pairs.persist()
 
     base_cols = ["bid1", "bid2", "side", "pid", "weight", *cols]
     counts = (
@@ -299,7 +299,7 @@ def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = Densit
     )
     sizes = core_roots.groupBy("root").agg(F.sum("weight").alias("size"))
     numbered = dense_rank_within(sizes.select("root"), [], ["root"], out="cluster")
-    core_clusters = checkpoint(core_roots.join(numbered, "root").join(sizes, "root"))
+    core_clusters = core_roots.join(numbered, "root").join(sizes, "root").persist()
 
     labelled = pts.join(core_clusters.select("pid", "cluster"), "pid", "left").withColumn(
         "cluster", F.coalesce(F.col("cluster"), F.lit(-1))
