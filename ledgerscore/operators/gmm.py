@@ -131,6 +131,10 @@ def gaussian_mixture(
 ) -> MixtureResult:
     data = fit_frame(scaled, dims)
     n = data.count()
+    if n == 0:
+        data.unpersist()
+        empty = Mixture(np.ones(1), np.zeros((1, dims)), np.eye(dims)[None, :, :])
+        return MixtureResult(labels=_label(scaled, dims, empty), model=empty, iterations=0, converged=True, lower_bound=0.0)
     k = max(1, min(k, distinct_vectors(data, dims)))
     start = fit_kmeans(data, k, [seed], dims)[0]
     centres = np.array(start.centres)

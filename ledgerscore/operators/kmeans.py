@@ -196,7 +196,15 @@ def kmeans(
     ``seed + i``.
     """
     data = fit_frame(scaled, dims)
-    k = max(1, min(k, distinct_vectors(data, dims)))
+    distinct = distinct_vectors(data, dims)
+    if distinct == 0:
+        data.unpersist()
+        empty = scaled.select(
+            WALLET, F.lit(0).alias("cluster"), F.array(*[F.col(f"s{j}") for j in range(dims)]).alias("scaled"),
+            F.array(*[F.col(f"s{j}") for j in range(dims)]).alias("centre"),
+        )
+        return KMeansResult(labels=empty, runs=[], chosen=-1)
+    k = max(1, min(k, distinct))
     runs = fit_kmeans(data, k, [seed + i for i in range(starts)], dims, max_iter)
     data.unpersist()
     chosen = min(range(len(runs)), key=lambda i: (runs[i].cost, i))

@@ -105,7 +105,7 @@ def cluster_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final cost of each of the ten seeded K-means starts and which is kept."""
     result = KM.kmeans(scaled_of(spark, tables_dir))
-    rows = [(r.start, r.cost, i == result.chosen) for i, r in enumerate(result.runs)]
+    rows = [(r.start, float(r.cost), i == result.chosen) for i, r in enumerate(result.runs)]
     return spark.createDataFrame(rows, "start int, cost double, chosen boolean")
 
 

@@ -83,3 +83,9 @@ def test_gmm_is_repeatable_with_constant_columns(spark):
     assert la == {r["userWallet"]: r["cluster"] for r in b.labels.collect()}
     assert a.lower_bound == b.lower_bound
     assert set(la.values()) <= set(range(4))
+
+
+def test_empty_input_gives_empty_labels(spark):
+    empty = spark.createDataFrame([], "userWallet string, " + ", ".join(f"s{j} double" for j in range(3)))
+    assert KM.kmeans(empty, k=3, starts=2, dims=3).labels.count() == 0
+    assert GM.gaussian_mixture(empty, k=3, dims=3).labels.count() == 0
