@@ -30,8 +30,10 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path, or at least one match of a glob pattern, exists."""
     fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    matches = fs.globStatus(hpath)
+    return matches is not None and len(matches) > 0
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:

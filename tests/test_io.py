@@ -46,6 +46,9 @@ def test_bad_files_fail_by_default_and_are_reported_when_tolerant(spark, folder)
     assert both.count() == 3
     assert any("not found" in m for m in report.messages)
     assert any("not valid JSON" in m and "cut.json" in m for m in report.messages)
+    globbed = ReadReport()
+    assert read_ledger_json(spark, os.path.join(folder, "d*.json"), tolerant=True, report=globbed).count() == 3
+    assert globbed.messages == []
 
 
 def test_score_csv_header_overwrite_and_round_trip(spark, tmp_path):
