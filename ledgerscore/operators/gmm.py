@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from ledgerscore import config
 from ledgerscore.functions.shipping import ship_with_tasks
-from ledgerscore.operators.moments import fit_frame, matrix, squared_distances, summed_statistics, uniform
+from ledgerscore.operators.moments import fit_frame, matrix, squared_distances, summed_statistics
 from ledgerscore.operators.kmeans import distinct_vectors, fit_kmeans
 
 ship_with_tasks(__name__)
