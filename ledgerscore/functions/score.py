@@ -27,9 +27,16 @@ def clip_score(x: Column, low: int = config.SCORE_MIN, high: int = config.SCORE_
     return F.floor(F.least(F.greatest(x, F.lit(float(low))), F.lit(float(high)))).cast("int")
 
 
-def score_bucket(score: Column, width: int = config.BUCKET_WIDTH, buckets: int = config.BUCKETS) -> Column:
-    """Half-open bucket index of a score; NULL outside [0, width * buckets)."""
-    return F.when((score >= 0) & (score < width * buckets), F.floor(score / F.lit(width)).cast("int"))
+def score_bucket(
+    score: Column, width: int = config.BUCKET_WIDTH, buckets: int = config.BUCKETS, include_max: bool = False
+) -> Column:
+    """Half-open bucket index of a score; NULL outside [0, width * buckets).
+    With ``include_max`` the top score (width * buckets) joins the last bucket."""
+    top = width * buckets
+    bucket = F.when((score >= 0) & (score < top), F.floor(score / F.lit(width)).cast("int"))
+    if include_max:
+        bucket = F.when(score == top, F.lit(buckets - 1)).otherwise(bucket)
+    return bucket
 
 
 def bucket_label(bucket: Column, width: int = config.BUCKET_WIDTH) -> Column:

@@ -15,15 +15,16 @@ from ledgerscore.functions.time import month_start
 WALLET = "userWallet"
 
 
-def score_histogram(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def score_histogram(scores: DataFrame, groups: Sequence[str] = (), include_max: bool = False) -> DataFrame:
     """Wallets per 100-point bucket, ten rows per group (or ten rows in all),
-    empty buckets included. A score of exactly 1000 falls in no bucket.
+    empty buckets included. A score of exactly 1000 falls in no bucket unless
+    ``include_max``, which counts it in the top bucket.
 
     The bucket grid is made by exploding a fixed 10-element sequence, so there
     is no cross join; the counts are a partial + final aggregate.
     """
     counts = (
-        scores.withColumn("bucket", S.score_bucket(F.col("credit_score")))
+        scores.withColumn("bucket", S.score_bucket(F.col("credit_score"), include_max=include_max))
         .where(F.col("bucket").isNotNull())
         .groupBy(*groups, "bucket")
         .agg(F.count(F.lit(1)).alias("wallets"))

@@ -118,6 +118,8 @@ def test_scores_from_given_labels(spark):
         "0-100": 3, "100-200": 0, "200-300": 0, "300-400": 1, "400-500": 0,
         "500-600": 2, "600-700": 1, "700-800": 0, "800-900": 0, "900-1000": 0,
     }
+    top = {r["score_range"]: r["wallets"] for r in R.score_histogram(scores, include_max=True).collect()}
+    assert top["900-1000"] == 1 and sum(top.values()) == len(LABELS)
     renumbered = labels.withColumn("cluster", F.when(F.col("cluster") >= 0, F.col("cluster") * 3 + 11).otherwise(-1))
     again = {r["userWallet"]: r["credit_score"] for r in SG.score_in_band(renumbered).collect()}
     assert again == got
