@@ -89,3 +89,21 @@ def test_empty_input_gives_empty_labels(spark):
     empty = spark.createDataFrame([], "userWallet string, " + ", ".join(f"s{j} double" for j in range(3)))
     assert KM.kmeans(empty, k=3, starts=2, dims=3).labels.count() == 0
     assert GM.gaussian_mixture(empty, k=3, dims=3).labels.count() == 0
+
+
+def test_large_input_paths_give_the_same_models(spark, blobs, monkeypatch):
+    from ledgerscore.operators import moments
+
+    x, _ = blobs
+    df = frame(spark, x, "p")
+    small = KM.kmeans(df, k=3, starts=3, dims=18)
+    small_gmm = GM.gaussian_mixture(df, k=3, dims=18)
+    monkeypatch.setattr(moments, "COLLECT_LIMIT", 0)
+    monkeypatch.setattr(KM, "CANDIDATE_LIMIT", 0)
+    large = KM.kmeans(df, k=3, starts=3, dims=18)
+    large_gmm = GM.gaussian_mixture(df, k=3, dims=18)
+    label = lambda res: {r["userWallet"]: r["cluster"] for r in res.labels.collect()}
+    assert label(small) == label(large)
+    assert [r.cost for r in small.runs] == pytest.approx([r.cost for r in large.runs], rel=1e-12)
+    assert label(small_gmm) == label(large_gmm)
+    assert small_gmm.lower_bound == pytest.approx(large_gmm.lower_bound, rel=1e-9)

@@ -72,3 +72,11 @@ def test_job_matches_reference_sql(spark, sf001, duck_sf001, job, sql, key):
     got = job(spark, sf001)
     want = duck_rows(duck_sf001, sql)
     assert_same_rows(spark_rows(got), want, key)
+
+
+def test_scaled_usd_without_broadcast_matches_reference_sql(spark, sf001, duck_sf001, monkeypatch):
+    from ledgerscore.operators import ledger as L
+
+    monkeypatch.setattr(L, "BROADCAST_SEGMENTS_LIMIT", 0)
+    got = LJ.usd_value_scaled(spark, sf001)
+    assert_same_rows(spark_rows(got), duck_rows(duck_sf001, SQL.SCALED_USD_SQL))
