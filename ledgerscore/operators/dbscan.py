@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore import config
 from ledgerscore.functions.shipping import ship_with_tasks
+from ledgerscore.operators.components import component_roots
 from ledgerscore.operators.ordering import dense_rank_within
 from ledgerscore.session import checkpoint
 
@@ -208,51 +209,6 @@ def _replicate(pts: DataFrame, pairs: DataFrame) -> DataFrame:
     return first.unionByName(second).drop("bid")
 
 
-def large_small_star(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Root (least node) of every node's connected component, for an
-    undirected edge list ``u, v`` of string node ids. Nodes that appear in no
-    edge are not returned."""
-    e = (
-        edges.select(F.greatest("u", "v").alias("a"), F.least("u", "v").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    e = checkpoint(e)
-    for _ in range(max_rounds):
-        # Large star: every larger neighbour of u links to u's least neighbour.
-        least_of = e.groupBy("a").agg(F.min("b").alias("m"))
-        large = (
-            e.join(least_of.withColumnRenamed("a", "b"), "b", "left")
-            .select(F.col("a"), F.coalesce(F.col("m"), F.col("b")).alias("b"))
-        )
-        large = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
-            F.col("a") != F.col("b")
-        ).distinct()
-        # Small star: u and its smaller neighbours link to the least of them.
-        least_of = large.groupBy("a").agg(F.min("b").alias("m"))
-        joined = large.join(least_of, "a")
-        small = joined.select(F.col("b").alias("x"), F.col("m")).unionByName(
-            least_of.select(F.col("a").alias("x"), F.col("m"))
-        )
-        e_next = (
-            small.select(F.greatest("x", "m").alias("a"), F.least("x", "m").alias("b"))
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-        )
-        e_next = checkpoint(e_next)
-        # Converged when the edges form stars: each node has one link, and no
-        # star centre is itself linked to a smaller node.
-        multi = e_next.groupBy("a").count().where(F.col("count") > 1).select("a")
-        chained = e_next.select(F.col("b").alias("a")).intersect(e_next.select("a"))
-        done = multi.unionByName(chained).limit(1).count() == 0
-        e = e_next
-        if done:
-            break
-    return e.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        e.select(F.col("b").alias("node"), F.col("b").alias("root"))
-    ).distinct()
-
-
 @dataclass
 class DensityResult:
     """Per distinct vector: neighbours, role and cluster; and the component
@@ -291,7 +247,7 @@ def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = Densit
         .groupBy("bid1", "bid2")
         .applyInPandas(_link_kernel(dims, params.radius), "u string, v string")
     )
-    roots = large_small_star(links)
+    roots = component_roots(links)
     core_roots = (
         core_pts.select("pid", "weight")
         .join(roots.withColumnRenamed("node", "pid"), "pid", "left")

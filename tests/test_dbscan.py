@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscore.operators import dbscan as DB
+from ledgerscore.operators.components import component_roots
 from ledgerscore.operators.dbscan import DensityParams
 
 
@@ -85,11 +86,11 @@ def test_matches_brute_force_across_blocks(spark, tile_size):
     assert got_labels == want_labels
 
 
-def test_large_small_star_components(spark):
+def test_component_roots(spark):
     # A chain, a star and a separate pair, as string node ids.
     edges = [("n05", "n04"), ("n04", "n03"), ("n03", "n02"), ("n02", "n01"), ("s9", "s1"), ("s8", "s1"), ("p2", "p3")]
     df = spark.createDataFrame(edges, "u string, v string")
-    roots = {r["node"]: r["root"] for r in DB.large_small_star(df).collect()}
+    roots = {r["node"]: r["root"] for r in component_roots(df).collect()}
     assert roots == {
         "n01": "n01", "n02": "n01", "n03": "n01", "n04": "n01", "n05": "n01",
         "s1": "s1", "s8": "s1", "s9": "s1", "p2": "p2", "p3": "p2",
