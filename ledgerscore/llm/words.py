@@ -27,12 +27,15 @@ SLICE_BYTES = 2_000_000
 PIECE_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
-
+#: The same with ASCII punctuation and symbols as white space.
+_LETTERS = _FOLD.copy()
+for _byte in range(33, 127):
+    if not chr(_byte).isalnum():
+        _LETTERS[_byte] = 32
 
 #: Powers of the base and of its inverse, filled on first use in each process.
 _TABLES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -70,6 +73,8 @@ class Words:
     end: np.ndarray
     data: np.ndarray
     text_start: np.ndarray  # byte position of each text in data, and the end of the last
+    #: For each length asked for, the hash of a word's first bytes; 0 for words that are not longer.
+    prefixes: np.ndarray | None = None
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,14 +97,15 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         at = to
 
 
-def words_of(texts: pa.Array) -> Words:
-    """The words of every text, in order."""
+def words_of(texts: pa.Array, letters_only: bool = False, prefixes: tuple[int, ...] = ()) -> Words:
+    """The words of every text, in order. With ``letters_only``, ASCII characters
+    other than letters and digits separate words too."""
     data, text_start = raw_bytes(texts)
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
-        return Words(none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data, text_start)
-    folded = _FOLD[data]
+        return Words(none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data, text_start, np.zeros((len(prefixes), 0), np.uint64))
+    folded = (_LETTERS if letters_only else _FOLD)[data]
     inside = folded != 32
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -110,7 +116,7 @@ def words_of(texts: pa.Array) -> Words:
     lasts = text_start[1:][np.diff(text_start) > 0] - 1
     closes[lasts] = inside[lasts]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    hashes = np.empty(len(start), np.uint64)
+    hashes, parts = np.empty(len(start), np.uint64), np.zeros((len(prefixes), len(start)), np.uint64)
     at = 0
     while at < len(start):
         lo = int(start[at])
@@ -122,6 +128,10 @@ def words_of(texts: pa.Array) -> Words:
         np.cumsum((folded[lo:hi].astype(np.uint64) + np.uint64(1)) * power[:size], out=total[1:])
         s, e = start[at:to] - lo, end[at:to] - lo
         hashes[at:to] = (total[e] - total[s]) * inverse[s]
+        for k, length in enumerate(prefixes):
+            longer = np.flatnonzero(e - s > length)
+            opening = (total[s[longer] + length] - total[s[longer]]) * inverse[s[longer]]
+            parts[k, at + longer] = mix(opening + np.uint64(length))
         at = to
     hashes = mix(hashes ^ ((end - start).astype(np.uint64) << np.uint64(56)))
-    return Words(hashes, np.searchsorted(start, text_start), start, end, data, text_start)
+    return Words(hashes, np.searchsorted(start, text_start), start, end, data, text_start, parts)
