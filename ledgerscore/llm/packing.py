@@ -11,6 +11,7 @@ The program sees only the histogram, so its size does not depend on the corpus.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -28,6 +29,9 @@ from ledgerscore.sources.tables import read_table
 
 ship_with_tasks(__name__)
 
+#: Marks that end many words and are tokens of their own after a letter.
+MARKS = tuple(".,;:!?")
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -40,23 +44,54 @@ class Packing:
 
 
 class WordTokenizer:
-    """Token ids of texts, as bytes of 32-bit numbers, for tokenizers that never
-    join what white space separates. Each distinct word is encoded once and kept;
-    the store is emptied when it holds ``most`` words."""
+    """Token ids of texts, as bytes of 32-bit numbers, for BPE tokenizers that split at
+    white space and between letters and marks, and end each part's last token with the
+    suffix of word ends. Each distinct word is encoded once and kept; the store is
+    emptied when it holds ``most`` words."""
 
-    def __init__(self, definition: str, most: int = 400_000):
+    def __init__(self, definition: str, most: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.encoder, self.known, self.most = Tokenizer.from_str(definition), {}, most
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        vocabulary = self.encoder.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that are not known. Words of letters are encoded as one text and
+        told apart by the word ends; all others one by one."""
+        letters, marked, others = [], [], []
+        for w in words:
+            core = w[:-1] if w[-1:] in MARKS else w
+            if core.isalpha() and core.lower().isalpha():
+                if core not in self.known:
+                    letters.append(core)
+                if core is not w:
+                    marked.append(w)
+            else:
+                others.append(w)
+        letters = list(dict.fromkeys(letters))
+        if letters:
+            ids = np.array(self.encoder.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+            held, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            self.known.update(zip(letters, (held[i:j] for i, j in zip([0, *ends], ends)), strict=True))
+        others += [m for m in {w[-1] for w in marked} if m not in self.known]
+        if others:
+            for w, e in zip(others, self.encoder.encode_batch_fast(others, add_special_tokens=False), strict=True):
+                self.known[w] = np.array(e.ids, "<u4").tobytes()
+        for w in marked:
+            self.known[w] = self.known[w[:-1]] + self.known[w[-1]]
 
     def encode(self, text: str) -> bytes:
-        words = text.split() if text.isprintable() or not any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split(" ")
+        # str.split also splits at four control characters that are no white space here.
+        words = text.split(" ") if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
         if len(self.known) > self.most:
             self.known.clear()
         new = [w for w in set(words) if w not in self.known]
-        for w, e in zip(new, self.encoder.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
+        if new:
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
