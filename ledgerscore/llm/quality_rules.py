@@ -199,7 +199,9 @@ def judged(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     counts as empty and fails the first rule. Distances are null where they are
     not compared: short texts, texts without any common word for the word
     histogram, and all texts when no document states a known language."""
-    return _judged(_measured(docs, rules), docs.columns, rules)
+    # The document's own columns travel as one, so their names cannot clash.
+    rows = docs.select(F.struct(*docs.columns).alias("_own"), "lang", "text")
+    return _judged(_measured(rows, rules).drop("text"), ["_own"], rules).select("_own.*", "_verdict")
 
 
 def _judged(measured: DataFrame, own: list[str], rules: Rules) -> DataFrame:

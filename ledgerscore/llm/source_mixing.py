@@ -93,7 +93,8 @@ def scheduled(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
         [(s, float(wanted[s]), float(used[s])) for s in tokens], "_source string, _weight double, _passes double"
     )
     # One row per source.
-    rows = docs.join(F.broadcast(plan), F.col("source").cast("string").eqNullSafe(F.col("_source")), "left")
+    rows = docs.select(F.struct(*docs.columns).alias("_own"), "doc_id", "text", "source")
+    rows = rows.join(F.broadcast(plan), F.col("source").cast("string").eqNullSafe(F.col("_source")), "left")
     unit = lambda *parts: F.shiftrightunsigned(F.xxhash64("doc_id", *parts), 11) / float(1 << 53)
     # A broken last pass takes the documents whose hash is below its length.
     whole = F.floor("_passes").cast("int")
@@ -105,7 +106,7 @@ def scheduled(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
         F.col("_pass").alias("pass"), (words + 1).cast("long").alias("tokens"), F.col("_weight").alias("weight"),
         block.alias("block"), F.xxhash64("doc_id", F.lit(how.seed + 2), "_pass").alias("place"),
     )
-    return rows.select(*docs.columns, use.alias("_use"))
+    return rows.select("_own", use.alias("_use")).select("_own.*", "_use")
 
 
 def mixed(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:

@@ -89,8 +89,12 @@ class Field:
         forward, backward = np.ones((len(at), 2)), np.ones((len(at), 2))
         for j in range(int(n.max())):
             live = first[:-1][order[: np.searchsorted(-n[order], -j, side="left")]] + j
-            came = forward[live - 1] if j else np.ones((len(live), 2))
-            came = np.einsum("ni,nij->nj", came, powers[before[live]]) @ step * emit[ties[at[live]]]
+            if j:
+                came = np.einsum("ni,nij->nj", forward[live - 1], powers[before[live]]) @ step
+            else:  # nothing leads to a text's first word
+                came = plain @ powers[np.maximum(before[live] - 1, 0)] @ step
+                came[before[live] == 0] = 1
+            came = came * emit[ties[at[live]]]
             forward[live] = came / came.max(axis=1, keepdims=True)
             live = first[1:][order[: len(live)]] - 1 - j
             if j:

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerscore.functions.shipping import ship_with_tasks
 from ledgerscore.session import run_folder
@@ -33,7 +34,7 @@ END = "\r\n\r\n"
 CHUNK_CHARS = 1 << 16
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _base32(hexadecimal: pa.Array) -> pa.Array:
     return pa.array([None if h is None else base64.b32encode(bytes.fromhex(h)).decode() for h in hexadecimal.to_pylist()])
 
