@@ -27,7 +27,10 @@ def parse_payload(payload: Column, data_type: DataType | None = None) -> Column:
         return payload
     if data_type is not None and not isinstance(data_type, StringType):
         payload = payload.cast("string")
-    return F.try_parse_json(payload)
+    # The parser ignores what follows a value; inside brackets it cannot.
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(payload: Column) -> Column:

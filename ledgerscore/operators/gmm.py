@@ -8,8 +8,7 @@ component responsibilities under the current parameters (log densities via
 Cholesky factors) and folds them into per-component weights, first and second
 moments and the log-likelihood, which Spark sums exactly (see ``moments``).
 The Spark driver updates only the k means and 18 x 18 covariances. EM stops
-when the mean log-likelihood gains less than ``tol``, or after ``max_iter``
-iterations; each wallet's label is its most likely component.
+when the mean log-likelihood gains less than ``tol``; each wallet's label is its most likely component.
 """
 
 from __future__ import annotations
@@ -125,7 +124,6 @@ def gaussian_mixture(
     k: int = config.JOB_CLUSTERS,
     seed: int = config.SEED,
     dims: int = len(config.CLUSTER_FEATURES),
-    max_iter: int = 100,
     tol: float = 1e-3,
     reg_covar: float = 1e-6,
 ) -> MixtureResult:
@@ -147,14 +145,13 @@ def gaussian_mixture(
     lower = -np.inf
     converged = False
     iterations = 0
-    for iterations in range(1, max_iter + 1):
+    while not converged:
+        iterations += 1
         nk, sk, qk, ll = _moments(data, dims, model)
         bound = ll / max(n, 1)
         model = _m_step(nk, sk, qk, n, reg_covar)
         if abs(bound - lower) < tol:
             converged = True
-            lower = bound
-            break
         lower = bound
     data.unpersist()
     labels = _label(scaled, dims, model)

@@ -31,9 +31,6 @@ ship_with_tasks(__name__)
 
 WALLET = "userWallet"
 
-# Up to this many per-partition seeding candidates are compared on the Spark
-# driver; beyond it Spark picks the least key per start.
-CANDIDATE_LIMIT = 100_000
 
 
 @dataclass
@@ -102,16 +99,8 @@ def _seed_step(data: DataFrame, dims: int, chosen: list[np.ndarray], seeds: list
         )
 
     candidates = data.mapInPandas(kernel, "start int, key double, h long, vec array<double>")
-    if data.rdd.getNumPartitions() * len(seeds) <= CANDIDATE_LIMIT:
-        best: dict[int, tuple] = {}
-        for r in candidates.collect():
-            cand = (r["key"], r["h"], r["vec"])
-            if r["start"] not in best or cand[:2] < best[r["start"]][:2]:
-                best[r["start"]] = cand
-        picked = {s: np.array(b[2]) for s, b in best.items()}
-    else:
-        rows = candidates.groupBy("start").agg(F.min(F.struct("key", "h", "vec")).alias("b")).collect()
-        picked = {r["start"]: np.array(r["b"]["vec"]) for r in rows}
+    rows = candidates.groupBy("start").agg(F.min(F.struct("key", "h", "vec")).alias("b")).collect()
+    picked = {r["start"]: np.array(r["b"]["vec"]) for r in rows}
     return [
         np.vstack([chosen[s], picked[s][None, :]]) if step else picked[s][None, :]
         for s in range(len(seeds))
@@ -155,9 +144,12 @@ def fit_kmeans(
     k: int,
     seeds: Sequence[int],
     dims: int,
-    max_iter: int = 300,
+    tolerance: float = 1e-7,
 ) -> list[KMeansRun]:
-    """Fit one K-means per seed over the prepared ``fit_frame`` rows."""
+    """Fit one K-means per seed over the prepared ``fit_frame`` rows.
+
+    A start ends when no coordinate of a centre is further than ``tolerance`` from its
+    members' mean; it keeps the centres that its last assignment and cost used."""
     seeds = list(seeds)
     centres: list[np.ndarray] = []
     for step in range(k):
@@ -165,9 +157,7 @@ def fit_kmeans(
     active = set(range(len(seeds)))
     costs = [float("inf")] * len(seeds)
     iterations = [0] * len(seeds)
-    for _ in range(max_iter):
-        if not active:
-            break
+    while active:
         order = sorted(active)
         stats = _lloyd_statistics(data, dims, [centres[s] for s in order])
         for s, (counts, sums, cost) in zip(order, stats):
@@ -176,9 +166,10 @@ def fit_kmeans(
             means = centres[s].copy()
             filled = counts > 0
             means[filled] = sums[filled] / counts[filled][:, None]
-            if np.array_equal(means, centres[s]):
+            if np.abs(means - centres[s]).max() <= tolerance:
                 active.discard(s)
-            centres[s] = means
+            else:
+                centres[s] = means
     return [KMeansRun(i, centres[i].tolist(), costs[i], iterations[i]) for i in range(len(seeds))]
 
 
@@ -188,7 +179,6 @@ def kmeans(
     starts: int = config.KMEANS_STARTS,
     seed: int = config.SEED,
     dims: int = len(config.CLUSTER_FEATURES),
-    max_iter: int = 300,
 ) -> KMeansResult:
     """Best-of-``starts`` K-means over scaled wallets (columns s0..s{dims-1}).
 
@@ -205,7 +195,7 @@ def kmeans(
         )
         return KMeansResult(labels=empty, runs=[], chosen=-1)
     k = max(1, min(k, distinct))
-    runs = fit_kmeans(data, k, [seed + i for i in range(starts)], dims, max_iter)
+    runs = fit_kmeans(data, k, [seed + i for i in range(starts)], dims)
     data.unpersist()
     chosen = min(range(len(runs)), key=lambda i: (runs[i].cost, i))
     centres = runs[chosen].centres

@@ -103,9 +103,7 @@ def usd_value_scaled(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     segments = registry_segments(registry).cache()
     if segments.count() <= BROADCAST_SEGMENTS_LIMIT:
         segments = F.broadcast(segments)
-    symbols = ledger.select("asset").where(F.col("asset").isNotNull()).distinct()
-    canon = symbols.select("asset", canonical_symbol(F.col("asset")).alias("canonical"))
-    with_canon = ledger.join(canon, "asset", "left")
+    with_canon = ledger.withColumn("canonical", canonical_symbol(F.col("asset")))
     seg = segments.alias("g")
     l = with_canon.alias("l")
     joined = l.join(

@@ -26,8 +26,6 @@ ship_with_tasks(__name__)
 
 WALLET = "userWallet"
 
-# Partial statistics are summed as DECIMAL(38, 18): 20 integer digits, exact addition.
-EXACT_SUM = "decimal(38,18)"
 
 
 # Wallets per fit partition: large enough that a small table is one task per
@@ -78,9 +76,8 @@ def uniform(h: np.ndarray, salt: int) -> np.ndarray:
     return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
-# Up to this many partial values (partitions x statistics) are collected and
-# summed on the Spark driver; beyond it Spark sums them.
-COLLECT_LIMIT = 2_000_000
+# Rows are folded in at most this many tasks, so that many vectors reach the driver.
+FOLDED_PARTITIONS = 2_000
 
 
 def summed_statistics(
@@ -88,36 +85,19 @@ def summed_statistics(
 ) -> np.ndarray:
     """Sum ``fold(batch)`` (a vector of ``size`` numbers) over all rows.
 
-    ``fold`` runs in the tasks on each Arrow batch and folds a partition into
-    one vector. When partitions x size is within ``COLLECT_LIMIT`` the vectors
-    come back as they are and are added with ``math.fsum`` (correctly rounded,
-    so independent of arrival order); otherwise Spark adds them as exact
-    decimals. Either way the total is the same whatever the task timing.
-    """
+    ``fold`` runs in the tasks on each Arrow batch and folds a partition into one
+    vector; the vectors are added with ``math.fsum``, which rounds once, so the total
+    does not depend on their order. A statistic that is not finite is an error."""
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size)
         for pdf in batches:
             if len(pdf):
                 total += fold(pdf)
-        yield pd.DataFrame({"v": [np.nan_to_num(total, nan=0.0, posinf=0.0, neginf=0.0)]})
+        yield pd.DataFrame({"v": [total]})
 
-    if data.rdd.getNumPartitions() * size <= COLLECT_LIMIT:
-        vectors = [r["v"] for r in data.mapInPandas(partials, "v array<double>").collect()]
-        return np.array([math.fsum(column) for column in zip(*vectors)]) if vectors else np.zeros(size)
-
-    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for out in partials(batches):
-            yield pd.DataFrame({"stat": np.arange(size, dtype=np.int32), "value": out["v"].iloc[0]})
-
-    rows = (
-        data.mapInPandas(kernel, "stat int, value double")
-        .groupBy("stat")
-        .agg(F.sum(F.col("value").try_cast(EXACT_SUM)).alias("v"))
-        .collect()
-    )
-    out = np.zeros(size)
-    for r in rows:
-        if r["v"] is not None:
-            out[r["stat"]] = float(r["v"])
-    return out
+    vectors = [r["v"] for r in data.coalesce(FOLDED_PARTITIONS).mapInPandas(partials, "v array<double>").collect()]
+    total = np.array([math.fsum(column) for column in zip(*vectors)]) if vectors else np.zeros(size)
+    if not np.isfinite(total).all():
+        raise ValueError(f"statistics {np.flatnonzero(~np.isfinite(total)).tolist()} of {size} are not finite")
+    return total

@@ -27,7 +27,8 @@ WALLET = "userWallet"
 def scaled_wallets(features: DataFrame) -> DataFrame:
     """Wallet, proxy, scaled columns s0..s17 and the ``scaled`` array;
     checkpointed, because every clustering reads it many times."""
-    proxied = SG.with_behavior_proxy(features)
+    # Bounds and scaling both read the features; the ledger is read once for them.
+    proxied = checkpoint(SG.with_behavior_proxy(features))
     return checkpoint(SC.minmax_scale(proxied, keep=(WALLET, "behavior_proxy")))
 
 
@@ -49,7 +50,11 @@ def cluster_labels(scaled: DataFrame, algorithm: str, n_clusters: int = config.D
         return DB.dbscan(scaled, DIMS).select(WALLET, "cluster")
     if algorithm == "gmm":
         return GM.gaussian_mixture(scaled, k=n_clusters).labels.select(WALLET, "cluster")
-    raise ValueError(f"Unsupported algorithm {algorithm!r}. Choose 'kmeans', 'dbscan', or 'gmm'.")
+    raise _unknown(algorithm)
+
+
+def _unknown(algorithm: str) -> ValueError:
+    return ValueError(f"no clustering is called {algorithm!r}; known are {', '.join(config.ALGORITHMS)}")
 
 
 def score_scaled(scaled: DataFrame, algorithm: str, n_clusters: int = config.DEFAULT_CLUSTERS) -> DataFrame:
@@ -67,7 +72,7 @@ def credit_scores(
     """Scale the wallet features, cluster with the named algorithm and score
     each wallet 0-1000 within its cluster's band."""
     if algorithm not in config.ALGORITHMS:
-        raise ValueError(f"Unsupported algorithm {algorithm!r}. Choose 'kmeans', 'dbscan', or 'gmm'.")
+        raise _unknown(algorithm)
     return score_scaled(scaled_of(spark, tables_dir), algorithm, n_clusters)
 
 

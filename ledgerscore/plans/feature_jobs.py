@@ -8,7 +8,7 @@ from ledgerscore import config
 from ledgerscore.operators import features as FT
 from ledgerscore.operators import scaling as SC
 from ledgerscore.plans.ledger_jobs import ledger
-from ledgerscore.session import job_dir
+from ledgerscore.session import checkpoint, job_dir
 from ledgerscore.sources.tables import write_table
 
 
@@ -88,7 +88,8 @@ def features_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clustering vector of each wallet rescaled to [0, 1] per feature."""
-    return SC.minmax_scale(features_of(spark, tables_dir)).select("userWallet", "scaled")
+    # Checkpointed, as the bounds are fitted before the features are scaled.
+    return SC.minmax_scale(checkpoint(features_of(spark, tables_dir))).select("userWallet", "scaled")
 
 
 def feature_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

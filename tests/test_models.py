@@ -91,19 +91,22 @@ def test_empty_input_gives_empty_labels(spark):
     assert GM.gaussian_mixture(empty, k=3, dims=3).labels.count() == 0
 
 
-def test_large_input_paths_give_the_same_models(spark, blobs, monkeypatch):
-    from ledgerscore.operators import moments
-
-    x, _ = blobs
-    df = frame(spark, x, "p")
-    small = KM.kmeans(df, k=3, starts=3, dims=18)
-    small_gmm = GM.gaussian_mixture(df, k=3, dims=18)
-    monkeypatch.setattr(moments, "COLLECT_LIMIT", 0)
-    monkeypatch.setattr(KM, "CANDIDATE_LIMIT", 0)
-    large = KM.kmeans(df, k=3, starts=3, dims=18)
-    large_gmm = GM.gaussian_mixture(df, k=3, dims=18)
-    label = lambda res: {r["userWallet"]: r["cluster"] for r in res.labels.collect()}
-    assert label(small) == label(large)
-    assert [r.cost for r in small.runs] == pytest.approx([r.cost for r in large.runs], rel=1e-12)
-    assert label(small_gmm) == label(large_gmm)
-    assert small_gmm.lower_bound == pytest.approx(large_gmm.lower_bound, rel=1e-9)
+def test_centres_are_means_after_many_iterations(spark):
+    rng = np.random.default_rng(8)
+    x = np.sort(rng.random(3000))[:, None]  # evenly spread values settle slowly
+    df = frame(spark, x, "m")
+    result = KM.kmeans(df, k=8, starts=1, dims=1)
+    assert result.runs[0].iterations > 20
+    members = {}
+    for r in result.labels.collect():
+        members.setdefault((r["cluster"], r["centre"][0]), []).append(r["scaled"][0])
+    assert all(abs(np.mean(v) - c) <= 1e-6 for (_, c), v in members.items())
+    cost = sum((v - c) ** 2 for (_, c), own in members.items() for v in own)
+    assert result.runs[0].cost == pytest.approx(cost, rel=1e-6)
+
+
+def test_statistics_that_are_not_finite_are_an_error(spark):
+    from ledgerscore.operators.moments import summed_statistics
+
+    with pytest.raises(ValueError, match="not finite"):
+        summed_statistics(spark.range(3), lambda pdf: np.array([float("inf")]), 1)
