@@ -10,12 +10,12 @@ is everything reachable over links.
 2. Documents that agree on all minima of a band share a bucket. In each bucket
    all members are first compared with its least document; that settles groups
    of copies with one comparison per member and bucket.
-3. Buckets that still hold several groups are finished exactly: every pair of
-   documents of different groups is compared, most promising pairs first.
-   Pairs inside one group need no comparison, so a group of copies never yields
-   all its pairs.
-4. A pair is compared by its signatures first (far below the limit it is
-   dropped) and then by the full shingle sets of both texts.
+   A pair is compared by its signatures first (far below the limit it is dropped)
+   and then by the full shingle sets of both texts.
+3. Buckets that still hold several groups are finished exactly, inside tasks: every
+   document outside the bucket's largest group is compared with all others of the
+   bucket on full sets, and only links that join two groups are returned. A large
+   bucket is cut into tiles, and each pair of tiles is a task of its own.
 """
 
 from __future__ import annotations
@@ -37,6 +37,11 @@ from ledgerscore.sources.tables import read_table
 
 ship_with_tasks(__name__)
 
+#: A tile of a large bucket holds about this many shingles; each document counts as
+#: some more, which bounds the documents of a tile too.
+TILE_LOAD = 500_000
+DOCUMENT_LOAD = 200
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -133,6 +138,36 @@ def _confirmed(how: MinHash):
     return run
 
 
+def _joining_links(how: MinHash):
+    """Links ``u, v`` that join groups among the given documents (``doc_id, root,
+    text``): enough to connect all that is similar, never all similar pairs."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids, texts = rows["doc_id"].to_numpy(), rows["text"].combine_chunks()
+        sets = [x for lo, hi in slices(texts) for x in shingle_sets(texts.slice(lo, hi - lo), how.words)]
+        size = np.array([len(x) for x in sets])
+        ends = np.cumsum(size)
+        shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        _, group, members = np.unique(rows["root"].to_numpy(), return_inverse=True, return_counts=True)
+        own = np.zeros(len(shingle), np.int32)
+        links: list[tuple[int, int]] = []
+        for i in np.flatnonzero(group != members.argmax()):
+            mine = shingle[ends[i] - size[i] : ends[i]]
+            own[mine] = 1
+            both = np.add.reduceat(own[shingle], ends - size)
+            own[mine] = 0
+            similar = 100 * both >= how.similarity * (size[i] + size - both)
+            near = np.flatnonzero(similar & (group != group[i]))
+            joined, at = np.unique(group[near], return_index=True)
+            if len(joined):
+                links.extend((ids[i], ids[k]) for k in near[at])
+                group[np.isin(group, joined)] = group[i]
+        u, v = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"u": pa.array(u), "v": pa.array(v)})
+
+    return run
+
+
 def _agreement(size: int):
     """Equal positions of two signatures."""
 
@@ -186,37 +221,32 @@ def near_duplicate_groups(docs: DataFrame, how: MinHash = MinHash()) -> DataFram
             pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(name)), side)
         return pairs.select("u", "v", "text_a", "text_b").mapInArrow(_confirmed(how), "u long, v long")
 
-    similar_size = F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * how.similarity
     first = members.select(F.col("least").alias("u"), F.col("doc_id").alias("v")).where("u != v").distinct()
-    tried = written(promising(first), f"{folder}/tried-0")
-    links = written(confirmed(tried), f"{folder}/links-0")
+    links = written(confirmed(written(promising(first), f"{folder}/promising")), f"{folder}/links")
     roots = component_roots(links)
 
     # What the first comparison left open: pairs of a bucket that are in different groups.
-    for step in (1, 2):
-        placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "bucket", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
-        )
-        sizes = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-        main = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
-        mixed = written(placed.join(main.where("groups > 1").drop("groups"), "bucket"), f"{folder}/mixed-{step}")
-        u = mixed.where("root != main").select("bucket", F.col("doc_id").alias("u"), F.col("n_shingles").alias("n_u"), F.col("root").alias("root_u"))
-        v = mixed.select("bucket", F.col("doc_id").alias("v"), F.col("n_shingles").alias("n_v"), F.col("root").alias("root_v"))
-        apart = u.join(v, (u["bucket"] == v["bucket"]) & (F.col("root_u") != F.col("root_v")) & similar_size)
-        apart = apart.select("root_u", "root_v", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-        open_pairs = promising(apart.select("u", "v").distinct().join(tried.select("u", "v"), ["u", "v"], "left_anti"))
-        if step == 1:
-            # One most similar partner in each other group; most groups close here.
-            by_root = open_pairs.join(apart, ["u", "v"])
-            best = by_root.groupBy("root_u", "root_v").agg(F.max_by(F.struct("u", "v"), F.struct("agree", "u", "v")).alias("p"))
-            open_pairs = best.select("p.u", "p.v", F.lit(0).alias("agree")).distinct()
-        open_pairs = written(open_pairs, f"{folder}/tried-{step}")
-        if open_pairs.isEmpty():
-            break
-        more = written(confirmed(open_pairs), f"{folder}/links-{step}")
-        tried, links = tried.unionByName(open_pairs), links.unionByName(more)
-        if not more.isEmpty():
-            roots = component_roots(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(more))
+    placed = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
+    )
+    load = F.sum(F.col("n_shingles") + DOCUMENT_LOAD)
+    open_buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), load.alias("load"))
+    open_buckets = open_buckets.where("low < high").select("bucket", F.ceil(F.col("load") / TILE_LOAD).cast("int").alias("tiles"))
+    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
+    tiled = placed.join(open_buckets, "bucket").select("bucket", "doc_id", "root", "tiles", tile.alias("tile"))
+    # A tile meets every other tile of its bucket once; a single tile is a task by itself.
+    others = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("tile"))
+    )
+    tiled = tiled.select("bucket", "doc_id", "root", "tile", F.explode(others).alias("other"))
+    task = ["bucket", "tile_a", "tile_b"]
+    tiled = tiled.select("bucket", "doc_id", "root", F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"))
+    # Comparing costs far more than the bytes tell, so the number of partitions is stated.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grouped = tiled.join(texts, "doc_id").repartition(partitions, *task).groupBy(*task)
+    more = written(grouped.applyInArrow(_joining_links(how), "u long, v long"), f"{folder}/joining-links")
+    if not more.isEmpty():
+        roots = component_roots(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(more))
 
     named = same_set.join(roots.withColumnRenamed("node", "node_"), F.col("node") == F.col("node_"), "left").select(
         "key1", "key2", "n_shingles", F.coalesce("root", "node").alias("component")

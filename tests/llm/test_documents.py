@@ -55,7 +55,8 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+def near_duplicates_by_all_pairs(texts: dict[int, str | None]) -> tuple[dict[int, set], dict[int, int]]:
+    """Shingle set and least reachable doc_id of each document."""
     sets = {}
     for i, t in texts.items():
         w = words(t)
@@ -69,11 +70,35 @@ def test_near_duplicates_match_all_pairs(docs, texts):
             m = min(least[a], least[b])
             changed |= least[a] != m or least[b] != m
             least[a] = least[b] = m
+    return sets, least
+
+
+def test_near_duplicates_match_all_pairs(docs, texts):
+    sets, least = near_duplicates_by_all_pairs(texts)
     got = {r.doc_id: r for r in ND.near_duplicate_groups(docs, ND.MinHash(words=4)).collect()}
     assert {i: r.component_id for i, r in got.items()} == least
     assert all(r.n_shingles == len(sets[i]) and r.kept == (least[i] == i) for i, r in got.items())
 
 
+def test_near_duplicates_just_below_and_above_the_limit(spark, monkeypatch):
+    """Many documents share most of one text, so buckets are large and hold many
+    groups; small tiles make them meet in several tasks."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    texts = {}
+    for i in range(120):
+        own = list(base)
+        for at in rng.sample(range(120), rng.randint(1, 6)):
+            own[at] = f"own{i}"
+        texts[i] = " ".join(own)
+    _, least = near_duplicates_by_all_pairs(texts)
+    assert 10 < len(set(least.values())) < 110
+    monkeypatch.setattr(ND, "TILE_LOAD", 4_000)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = ND.near_duplicate_groups(docs, ND.MinHash(words=4))
+    assert {r.doc_id: r.component_id for r in got.collect()} == least
+
+
 def test_deduplicated_rows_keep_their_columns(docs, nothing):
     twice = docs.unionByName(docs)
     kept = ND.without_near_duplicates(twice)
