@@ -31,6 +31,8 @@ ship_with_tasks(__name__)
 TIES = (0.75, 0.9, 0.97)
 #: Bytes of the beginnings that are counted besides whole words.
 BEGINNINGS = (4, 5, 6, 7, 8, 9)
+#: A word or beginning without a tie is known to be clean from so many clean documents on.
+CLEAN_DOCUMENTS = 3
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -49,7 +51,7 @@ class Fitting:
 
 @dataclass
 class Field:
-    """Hashes of words and beginnings (sorted) with their ties; log potentials of tags by tie and of tag
+    """Hashes of known words and beginnings (sorted) with their ties, 0 for clean ones; log potentials of tags by tie and of tag
     pairs. Tag 1 is toxic."""
 
     words: np.ndarray
@@ -58,12 +60,21 @@ class Field:
     transitions: np.ndarray
 
     def ties_of(self, found: Words) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(found.hashes), np.int64)
-        tie = np.zeros(len(found.hashes), np.int64)
-        for h in (found.hashes, *found.prefixes):
-            at = np.minimum(np.searchsorted(self.words, h.view(np.int64)), len(self.words) - 1)
-            tie = np.maximum(tie, np.where(self.words[at] == h.view(np.int64), self.ties[at], 0))
+        """The tie of each word: that of the word itself where it is known, else of its
+        longest known beginning, so a common clean word never suffers for its stem."""
+        tie, tied = np.zeros(len(found.hashes), np.int64), self.words[self.ties > 0]
+        if not len(tied):
+            return tie
+        units = [h.view(np.int64) for h in (found.hashes, *found.prefixes[::-1])]
+        near = np.zeros(len(tie), bool)
+        for h in units:
+            near |= tied[np.minimum(np.searchsorted(tied, h), len(tied) - 1)] == h
+        near = np.flatnonzero(near)
+        level = np.full(len(near), -1)
+        for h in units:
+            at = np.minimum(np.searchsorted(self.words, h[near]), len(self.words) - 1)
+            level = np.where((level < 0) & (self.words[at] == h[near]), self.ties[at], level)
+        tie[near] = level
         return tie
 
     def marginals(self, ties: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +191,9 @@ def fit(docs: DataFrame, labels: DataFrame, how: Fitting = Fitting()) -> Field:
     share = F.col("bad") / F.col("n")
     part = lambda k, p, q: F.when(k > 0, k * F.ln(p / q)).otherwise(0.0)
     ratio = 2 * (part(F.col("bad"), share, F.lit(usual)) + part(F.col("n") - F.col("bad"), 1 - share, F.lit(1 - usual)))
-    tied = counts.where((share >= TIES[0]) & (share > usual) & (ratio > 45)).select("word", share.alias("share")).toArrow().sort_by("word")
+    tied = (share >= TIES[0]) & (share > usual) & (ratio > 45)
+    clean = (share < TIES[0]) & (F.col("n") - F.col("bad") >= CLEAN_DOCUMENTS)
+    tied = counts.where(tied | clean).select("word", share.alias("share")).toArrow().sort_by("word")
     words, ties = tied["word"].to_numpy(), np.searchsorted(TIES, tied["share"].to_numpy(), side="right")
 
     field = Field(words, ties, np.zeros((levels, 2)), np.zeros((2, 2)))
