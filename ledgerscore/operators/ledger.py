@@ -97,29 +97,34 @@ def registry_segments(registry: DataFrame) -> DataFrame:
 BROADCAST_SEGMENTS_LIMIT = 100_000
 
 
-def usd_value_scaled(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """Base-unit amounts converted to tokens with the decimals of the registry
-    row valid at transaction time, and valued in USD."""
-    segments = registry_segments(registry).cache()
-    if segments.count() <= BROADCAST_SEGMENTS_LIMIT:
-        segments = F.broadcast(segments)
-    with_canon = ledger.withColumn("canonical", canonical_symbol(F.col("asset")))
-    seg = segments.alias("g")
-    l = with_canon.alias("l")
-    joined = l.join(
-        seg,
-        (F.col("l.canonical") == F.col("g.symbol"))
-        & (F.col("l.ts") >= F.col("g.start"))
-        & (F.col("g.end").isNull() | (F.col("l.ts") < F.col("g.end"))),
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_SEGMENTS_LIMIT) -> DataFrame:
+    """``table``, marked for broadcast only when it has at most ``limit`` rows."""
+    table = table.cache()
+    return F.broadcast(table) if table.count() <= limit else table
+
+
+def with_token_values(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """``rows`` (with amount, price_usd, asset and ts) plus the registry row valid at
+    transaction time (``listed_symbol``, ``decimals``), the amount in ``tokens`` and its
+    value ``usd_scaled``; all four are NULL for assets not listed at that time."""
+    segments = broadcast_if_small(registry_segments(registry).withColumnRenamed("symbol", "listed_symbol"))
+    joined = rows.withColumn("_canonical", canonical_symbol(F.col("asset"))).join(
+        segments,
+        (F.col("_canonical") == F.col("listed_symbol"))
+        & (F.col("ts") >= F.col("start"))
+        & (F.col("end").isNull() | (F.col("ts") < F.col("end"))),
         "left",
     )
-    tokens = F.col("l.amount") / F.pow(F.lit(10.0), F.col("g.decimals").cast("double"))
+    tokens = F.col("amount") / F.pow(F.lit(10.0), F.col("decimals").cast("double"))
     return joined.select(
-        F.col("l.doc_id").alias("doc_id"),
-        F.col("l.userWallet").alias("userWallet"),
-        F.col("l.ts").alias("ts"),
-        F.col("l.asset").alias("asset"),
-        F.col("g.decimals").cast("int").alias("decimals"),
-        tokens.alias("tokens"),
-        (tokens * F.col("l.price_usd")).alias("usd_scaled"),
+        *rows.columns, "listed_symbol", F.col("decimals").cast("int").alias("decimals"),
+        tokens.alias("tokens"), (tokens * F.col("price_usd")).alias("usd_scaled"),
+    )
+
+
+def usd_value_scaled(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """Base-unit amounts converted to tokens with the decimals of the registry
+    row valid at transaction time, and valued in USD."""
+    return with_token_values(ledger, registry).select(
+        "doc_id", "userWallet", "ts", "asset", "decimals", "tokens", "usd_scaled"
     )

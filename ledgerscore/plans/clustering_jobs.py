@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from ledgerscore import config
 from ledgerscore.operators import dbscan as DB
+from ledgerscore.operators import features as FT
 from ledgerscore.operators import gmm as GM
 from ledgerscore.operators import kmeans as KM
 from ledgerscore.operators import reports as R
 from ledgerscore.operators import scaling as SC
 from ledgerscore.operators import scoring as SG
 from ledgerscore.plans.feature_jobs import features_of
-from ledgerscore.session import checkpoint, job_dir
+from ledgerscore.session import checkpoint, job_dir, use_utc
+from ledgerscore.sources.json_ledger import read_ledger_json
 from ledgerscore.sources.scores import write_scores_by_algorithm, write_scores_csv
 
 DIMS = len(config.CLUSTER_FEATURES)
@@ -25,8 +27,8 @@ WALLET = "userWallet"
 
 
 def scaled_wallets(features: DataFrame) -> DataFrame:
-    """Wallet, proxy, scaled columns s0..s17 and the ``scaled`` array;
-    checkpointed, because every clustering reads it many times."""
+    """Wallet, proxy, scaled columns s0..s17 and the ``scaled`` array; checkpointed,
+    because every clustering reads it many times."""
     # Bounds and scaling both read the features; the ledger is read once for them.
     proxied = checkpoint(SG.with_behavior_proxy(features))
     return checkpoint(SC.minmax_scale(proxied, keep=(WALLET, "behavior_proxy")))
@@ -42,14 +44,16 @@ def scaled_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaled_wallets(features_of(spark, tables_dir))
 
 
-def cluster_labels(scaled: DataFrame, algorithm: str, n_clusters: int = config.DEFAULT_CLUSTERS) -> DataFrame:
+def cluster_labels(
+    scaled: DataFrame, algorithm: str, n_clusters: int = config.DEFAULT_CLUSTERS, dims: int = DIMS
+) -> DataFrame:
     """``userWallet, cluster`` for one algorithm; any other name is an error."""
     if algorithm == "kmeans":
-        return KM.kmeans(scaled, k=n_clusters).labels.select(WALLET, "cluster")
+        return KM.kmeans(scaled, k=n_clusters, dims=dims).labels.select(WALLET, "cluster")
     if algorithm == "dbscan":
-        return DB.dbscan(scaled, DIMS).select(WALLET, "cluster")
+        return DB.dbscan(scaled, dims).select(WALLET, "cluster")
     if algorithm == "gmm":
-        return GM.gaussian_mixture(scaled, k=n_clusters).labels.select(WALLET, "cluster")
+        return GM.gaussian_mixture(scaled, k=n_clusters, dims=dims).labels.select(WALLET, "cluster")
     raise _unknown(algorithm)
 
 
@@ -57,9 +61,11 @@ def _unknown(algorithm: str) -> ValueError:
     return ValueError(f"no clustering is called {algorithm!r}; known are {', '.join(config.ALGORITHMS)}")
 
 
-def score_scaled(scaled: DataFrame, algorithm: str, n_clusters: int = config.DEFAULT_CLUSTERS) -> DataFrame:
+def score_scaled(
+    scaled: DataFrame, algorithm: str, n_clusters: int = config.DEFAULT_CLUSTERS, dims: int = DIMS
+) -> DataFrame:
     """Cluster and score: ``userWallet, credit_score, cluster``."""
-    labels = cluster_labels(scaled, algorithm, n_clusters)
+    labels = cluster_labels(scaled, algorithm, n_clusters, dims)
     # Scoring reads the labels three times (cluster ranges, band ranking,
     # placement); they are computed once.
     labelled = scaled.select(WALLET, "behavior_proxy").join(labels, WALLET).persist()
@@ -194,3 +200,21 @@ def credit_scores_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     R.scores_head(scores).write.mode("overwrite").parquet(f"{out_dir}/preview")
     return scores
+
+
+def score_ledger_files(spark: SparkSession, ledger_path: str, out_dir: str, multi_line: bool = True) -> DataFrame:
+    """The whole job for JSON ledger files: reads ``ledger_path``, scores its wallets with
+    all three algorithms and exports them under ``out_dir``, on any storage.
+
+    Writes ``scored_wallets_<algorithm>`` and ``score_distribution`` (K-means) as CSV
+    folders, replacing those of an earlier run. A missing or malformed file fails the job
+    before anything is exported. ``multi_line=False`` reads JSON Lines."""
+    use_utc(spark)
+    features = FT.wallet_features(read_ledger_json(spark, ledger_path, multi_line=multi_line))
+    scores = checkpoint(all_scores(scaled_wallets(features)))
+    for algorithm in config.ALGORITHMS:
+        write_scores_csv(scores.where(F.col("algorithm") == algorithm), f"{out_dir}/scored_wallets_{algorithm}")
+    R.score_histogram(scores.where(F.col("algorithm") == "kmeans")).coalesce(1).write.mode("overwrite").csv(
+        f"{out_dir}/score_distribution", header=True
+    )
+    return scores

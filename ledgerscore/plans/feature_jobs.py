@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscore import config
 from ledgerscore.operators import features as FT
+from ledgerscore.operators import ledger as L
 from ledgerscore.operators import scaling as SC
 from ledgerscore.plans.ledger_jobs import ledger
 from ledgerscore.session import checkpoint, job_dir
-from ledgerscore.sources.tables import write_table
+from ledgerscore.sources.tables import REGISTRY_TABLE, read_table, write_table
 
 
 def features_of(spark: SparkSession, tables_dir: str, as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
@@ -81,6 +83,21 @@ def wallet_features(spark: SparkSession, tables_dir: str, as_of: str = config.DE
     return write_table(features_of(spark, tables_dir, as_of), job_dir(spark, tables_dir, "wallet_features"))
 
 
+def wallet_features_canonical(spark: SparkSession, tables_dir: str, as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
+    """The feature table over lower-cased addresses: the spellings of one address
+    are one wallet, and its features come from all their rows."""
+    merged = ledger(spark, tables_dir).withColumn("userWallet", F.lower("userWallet"))
+    return FT.wallet_features(merged, as_of)
+
+
+def wallet_features_scaled_usd(spark: SparkSession, tables_dir: str, as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
+    """The feature table with USD values scaled by each asset's decimals, so that
+    amounts compare across assets. Rows of unlisted assets count as actions, but
+    add nothing to totals and means."""
+    valued = L.with_token_values(ledger(spark, tables_dir), read_table(spark, tables_dir, REGISTRY_TABLE))
+    return FT.wallet_features(valued.withColumn("amount_usd", F.col("usd_scaled")), as_of)
+
+
 def features_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 18 clustering features of each wallet as one vector."""
     return FT.features_select(features_of(spark, tables_dir))
