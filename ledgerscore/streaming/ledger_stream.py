@@ -18,10 +18,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerscore import config
+from ledgerscore.functions.payload import is_object
 from ledgerscore.operators import features as FT
 from ledgerscore.operators.ledger import normalize_ledger
 from ledgerscore.sources import tables as T
@@ -52,6 +54,25 @@ def land_ledger_stream(
     )
 
 
+def land_malformed_lines(
+    spark: SparkSession, source_dir: str, quarantine_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+) -> StreamingQuery:
+    """Start landing the lines of ``source_dir`` that ``land_ledger_stream`` cannot read, those
+    that are no JSON object, as ``file, line`` rows in the Parquet table ``quarantine_dir``.
+    Run it beside the landing stream, with a checkpoint folder of its own."""
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source_dir)
+    readable = is_object(F.try_parse_json(F.col("value")))
+    return (
+        lines.where((F.trim("value") != "") & ~readable)
+        .select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(quarantine_dir)
+    )
+
+
 def _previous_version(spark: SparkSession, path: str, batch_id: int) -> int | None:
     versions = [v for v in T.versions(spark, path) if v < batch_id]
     return versions[-1] if versions else None

@@ -10,6 +10,7 @@ from ledgerscore.operators import validation as V
 from ledgerscore.plans import clustering_jobs as CJ
 from ledgerscore.plans.landing_jobs import upsert_documents
 from ledgerscore.sources.scores import write_scores_csv
+from ledgerscore.streaming import ledger_stream as LS
 
 
 def test_upsert_takes_documents_added_to_the_seed(spark, tmp_path):
@@ -45,3 +46,16 @@ def test_text_after_a_payload_makes_it_invalid(spark):
 def test_unknown_clustering_is_an_error(spark):
     with pytest.raises(ValueError, match="no clustering is called"):
         CJ.credit_scores(spark, "nowhere", "median")
+
+
+def test_malformed_stream_lines_land_in_quarantine(spark, tmp_path):
+    # Deliberately damaged lines, made up for this test.
+    good, bad = '{"doc_id":1,"userWallet":"0xab","timestamp":1680000000,"action":"deposit"}', ['{"doc_id":2,"userW', "5"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "batch.json").write_text("\n".join([good, *bad, ""]))
+    at = lambda name: str(tmp_path / name)
+    for _ in range(2):  # a restart lands nothing twice
+        LS.run_to_end(LS.land_ledger_stream(spark, at("in"), at("ledger"), at("c1")))
+        LS.run_to_end(LS.land_malformed_lines(spark, at("in"), at("quarantine"), at("c2")))
+    assert [r.doc_id for r in spark.read.parquet(at("ledger")).collect()] == [1]
+    assert sorted(r.line for r in spark.read.parquet(at("quarantine")).collect()) == sorted(bad)
