@@ -5,7 +5,8 @@ Two base rules come first: at least ``min_words`` words, and not more than
 Then a document's histograms of character classes and of common words are
 compared with those of each language by the Jensen-Shannon distance; a document
 far from every language is rejected. The language histograms are measured over
-all documents that state the language.
+all documents that state the language. They also give the limits for common words:
+how far a text without any of them is, and how far chance alone takes a short text.
 
 Every text is read once: its counts and histograms are written beside the
 document's columns to shared storage, and the language histograms and all
@@ -14,8 +15,11 @@ verdicts come from that table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +46,11 @@ SMALL_LETTERS = "a-zß-öø-ÿ"
 
 @dataclass(frozen=True)
 class Rules:
-    """``max_character_distance`` and ``max_word_distance`` are Jensen-Shannon
-    distances (0 to 1, base 2). Histograms of texts with fewer than
-    ``min_characters`` characters or ``min_compared_words`` words say too little
-    and are not compared."""
+    """``max_character_distance`` is a Jensen-Shannon distance (0 to 1, base 2).
+    ``max_word_share`` is a place between two distances from a language: 0 is where
+    chance alone takes a text of the same length, 1 where a text without any common
+    word is. Histograms of texts with fewer than ``min_characters`` characters or
+    ``min_compared_words`` words say too little and are not compared."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -53,7 +58,7 @@ class Rules:
     min_characters: int = 200
     min_compared_words: int = 50
     max_character_distance: float = 0.25
-    max_word_distance: float = 0.5
+    max_word_share: float = 0.75
     common_words: Mapping[str, list[str]] = field(default_factory=lambda: COMMON_WORDS)
 
 
@@ -191,14 +196,23 @@ def _word_distance(shares: dict[str, float], at: int) -> Column:
     return _distance(F.aggregate("_found", zero, add, finish))
 
 
+def _word_limit(shares: dict[str, float], rules: Rules) -> Column:
+    """The largest word distance from a language that a text of its length may have."""
+    rest = 1 - sum(shares.values())
+    without = math.sqrt((1 - rest + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest > 0 else 0)) / 2)
+    # The divergence of n words drawn from a histogram is about bins / (8 n ln 2).
+    chance = F.least(F.sqrt(len(shares) / (8 * math.log(2) * F.greatest("_m.n_words", F.lit(1)))), F.lit(without))
+    return chance + rules.max_word_share * (F.lit(without) - chance)
+
+
 def judged(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """``docs`` with a struct column ``_verdict``: ``n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, character_distance, word_distance, base_failed, kept``.
 
     ``docs`` needs ``text`` and ``lang``; other columns pass through. A null text
     counts as empty and fails the first rule. Distances are null where they are
-    not compared: short texts, texts without any common word for the word
-    histogram, and all texts when no document states a known language."""
+    not compared: short texts, and all texts when no document states a known
+    language or, for the word histogram, none of these has a common word."""
     # The document's own columns travel as one, so their names cannot clash.
     rows = docs.select(F.struct(*docs.columns).alias("_own"), "lang", "text")
     return _judged(_measured(rows, rules).drop("text"), ["_own"], rules).select("_own.*", "_verdict")
@@ -207,25 +221,27 @@ def judged(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def _judged(measured: DataFrame, own: list[str], rules: Rules) -> DataFrame:
     df = written(measured, run_folder(measured.sparkSession, "quality-rules"))
     profiles = _profiles(df, rules)
-    by_word = [x for w in sorted({w for _, s in profiles.values() for w in s}) for x in (
-        F.lit(w), F.array(*[F.lit(s.get(w, 0.0)) for _, s in profiles.values()])
-    )]
+    listed = [s for _, s in profiles.values() if s]
+    by_word = [x for w in sorted({w for s in listed for w in s}) for x in (F.lit(w), F.array(*[F.lit(s.get(w, 0.0)) for s in listed]))]
     none = F.lit(None).cast("double")
     characters = words = none
+    strange = F.lit(False)
     if profiles:
         nearest = F.least(*[_character_distance(c) for c, _ in profiles.values()], none)
         characters = F.when(F.col("_m.chars") >= rules.min_characters, nearest)
     if by_word:
         shares = F.create_map(*by_word)
-        found = F.transform("_m.runs", lambda r: F.struct((r["n"] / F.col("_m.n_words")).alias("p"), F.element_at(shares, r["word"]).alias("q")))
+        found = F.transform(F.coalesce("_m.runs", F.array()), lambda r: F.struct((r["n"] / F.col("_m.n_words")).alias("p"), F.element_at(shares, r["word"]).alias("q")))
         df = df.withColumn("_found", F.filter(found, lambda r: r["q"].isNotNull()))
-        nearest = F.least(*[_word_distance(s, i) for i, (_, s) in enumerate(profiles.values())], none)
-        words = F.when((F.col("_m.n_words") >= rules.min_compared_words) & (F.size("_found") > 0), nearest)
+        distances = F.array(*[_word_distance(s, i) for i, s in enumerate(listed)])
+        df = df.withColumn("_distances", F.when(F.col("_m.n_words") >= rules.min_compared_words, distances))
+        words = F.array_min("_distances")
+        beyond = [F.col("_distances")[i] > _word_limit(s, rules) for i, s in enumerate(listed)]
+        strange = F.coalesce(reduce(and_, beyond), F.lit(False))
     n, repeated = F.col("_m.n_words"), F.col("_m.n_repeat_words")
     failed = (n < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n)
-    df = df.select(*own, "_m", characters.alias("_characters"), words.alias("_words"), failed.alias("_failed"))
-    far = F.coalesce(F.col("_characters") > rules.max_character_distance, F.lit(False))
-    far = far | F.coalesce(F.col("_words") > rules.max_word_distance, F.lit(False))
+    df = df.select(*own, "_m", characters.alias("_characters"), words.alias("_words"), failed.alias("_failed"), strange.alias("_strange"))
+    far = F.coalesce(F.col("_characters") > rules.max_character_distance, F.lit(False)) | F.col("_strange")
     counts = [F.col(f"_m.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return df.select(*own, F.struct(
         *counts, F.col("_characters").alias("character_distance"), F.col("_words").alias("word_distance"),

@@ -124,6 +124,20 @@ def test_quality_counts_match_plain_counts(docs, texts, nothing):
     assert QR.accepted(nothing).count() == 0
 
 
+def test_texts_without_common_words_are_rejected(spark):
+    rng = random.Random(8)
+    common, other = QR.COMMON_WORDS["en"], ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(3000)]
+    # Made-up texts: every tenth has no common word, in the others a quarter of the words are common.
+    rows = [
+        (i, " ".join(rng.choice(common if i % 10 and rng.random() < 0.25 else other) for _ in range(60 + i)), "en", None, None, None)
+        for i in range(400)
+    ]
+    got = {r.doc_id: r["_verdict"] for r in QR.judged(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not any(v.base_failed for v in got.values())
+    assert [i for i, v in got.items() if i % 10 == 0 and v.kept] == []
+    assert sum(v.kept for i, v in got.items() if i % 10) >= 0.98 * 360
+
+
 def test_quality_classifier_separates_held_out_junk(spark, nothing):
     rng = random.Random(2)
     rows, labels = [], []
