@@ -1,8 +1,8 @@
 """WARC archives of web pages, written and read as tables of record chunks.
 
 A payload longer than a chunk becomes several segments of one record (a first
-record and continuations, as the format defines), each a row with the record's id
-and the segment's number. Reading streams these rows in order and carries a running
+record and continuations, as the format defines), each a row with a number of the
+record's own and the segment's number, so pages may share an id or have none. Reading streams these rows in order and carries a running
 SHA-1, so no task needs a whole payload in memory. Payloads that occur more than
 once are stored once; the other records revisit it.
 
@@ -52,7 +52,9 @@ def write_archives(pages: DataFrame, path: str, date: str, chunk_chars: int = CH
 
     The payload is the html in UTF-8, a null one is empty. Of the rows with equal
     payloads of at least ``revisit_bytes`` bytes, that with the largest page_id is the
-    response and the others revisit it. ``date`` is the capture time of all records."""
+    response and the others revisit it; rows that repeat this page_id, and rows without
+    one where no copy has one, are responses too. ``date`` is the capture time of all
+    records."""
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.col("url").cast("string"), r"[\r\n]+", "%0A").alias("url"), html.alias("html"))
     rows = rows.withColumn("sha1", F.sha1(F.col("html").cast("binary"))).withColumn("bytes", F.octet_length("html"))
@@ -61,7 +63,9 @@ def write_archives(pages: DataFrame, path: str, date: str, chunk_chars: int = CH
     revisits = F.coalesce((F.col("bytes") >= revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("target")) & F.col("target").isNotNull(), F.lit(False))
     rows = rows.withColumn("revisit", revisits).withColumn("digest", _base32("sha1"))
     chunks = F.when(F.col("revisit"), F.array(F.lit(""))).otherwise(_chunks(F.col("html"), chunk_chars))
-    rows = rows.select("page_id", "url", "bytes", "revisit", "digest", "target", chunks.alias("chunks"))
+    # All segments of a record are written by the task that numbers it.
+    number = F.monotonically_increasing_id().alias("record")
+    rows = rows.select("page_id", "url", "bytes", "revisit", "digest", "target", number, chunks.alias("chunks"))
     rows = rows.select("*", F.size("chunks").alias("segments"), F.posexplode("chunks").alias("at", "chunk")).drop("chunks")
 
     first, split = F.col("at") == 0, F.col("segments") > 1
@@ -77,6 +81,7 @@ def write_archives(pages: DataFrame, path: str, date: str, chunk_chars: int = CH
         "WARC-Payload-Digest": F.when(first, F.concat(F.lit("sha1:"), F.col("digest"))),
         "WARC-Refers-To": F.when(F.col("revisit"), name(F.col("target"))),
         "Payload-Length": F.when(F.col("revisit"), F.col("bytes").cast("string")),
+        "Record-Number": F.when(split, F.col("record").cast("string")),
         "WARC-Segment-Number": F.when(split, (F.col("at") + 1).cast("string")),
         "WARC-Segment-Origin-ID": F.when(~first, name(F.col("page_id"))),
         "WARC-Segment-Total-Length": F.when(F.col("at") + 1 == F.col("segments"), F.when(split, F.col("bytes").cast("string"))),
@@ -89,8 +94,9 @@ def write_archives(pages: DataFrame, path: str, date: str, chunk_chars: int = CH
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The chunk table of archives: ``page_id, segment, segmented, kind, digest,
-    refers_to, stated_bytes, chunk``, one row per record or continuation."""
+    """The chunk table of archives: ``page_id, record, segment, segmented, kind, digest,
+    refers_to, stated_bytes, chunk``, one row per record or continuation. ``record`` is
+    the same in all segments of one record and null in records of one segment."""
     rows = spark.read.option("lineSep", END + VERSION).text(path)
     head = F.concat(F.lit("\r\n"), F.substring_index("value", END, 1), F.lit("\r\n"))
     rows = rows.select(head.alias("head"), F.col("value"))
@@ -99,14 +105,14 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     # What follows the header; the last record of a file still has its end mark.
     rest = F.expr(f"substring(value, length(head) - 4 + {len(END)} + 1)")
     rows = rows.select(
-        page("WARC-Record-ID").alias("page_id"), F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("segment"),
+        page("WARC-Record-ID").alias("page_id"), field("Record-Number").cast("long").alias("record"), F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("segment"),
         field("WARC-Segment-Number").isNotNull().alias("segmented"), field("WARC-Type").alias("kind"),
         F.substring_index(field("WARC-Payload-Digest"), ":", -1).alias("digest"), page("WARC-Refers-To").alias("refers_to"),
         field("Payload-Length").cast("long").alias("stated_bytes"), field("Content-Length").cast("long").alias("length"), rest.alias("rest"),
     )
     whole = F.col("rest")
     chunk = F.when(F.octet_length(whole) > F.col("length"), F.expr(f"left(rest, length(rest) - {len(END)})")).otherwise(whole)
-    return rows.select("page_id", "segment", "segmented", "kind", "digest", "refers_to", "stated_bytes", chunk.alias("chunk"))
+    return rows.select("page_id", "record", "segment", "segmented", "kind", "digest", "refers_to", "stated_bytes", chunk.alias("chunk"))
 
 
 def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,11 +149,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of every
     record. A payload that differs from its stated digest raises an error. Length and
     digest of a revisit are those of the payload that it refers to."""
-    chunks = read_chunks(spark, path).select("page_id", "segment", "kind", "digest", "refers_to", "stated_bytes", "chunk", "segmented")
+    chunks = read_chunks(spark, path)
+    columns = ["page_id", "segment", "kind", "digest", "refers_to", "stated_bytes", "chunk"]
     schema = "page_id long, payload_bytes long, payload_digest string, stated_digest string, kind string, refers_to long"
-    whole = chunks.where("not segmented").drop("segmented").mapInArrow(_digested, schema)
+    whole = chunks.where("not segmented").select(*columns).mapInArrow(_digested, schema)
     # Only the segments of long payloads are brought together, in order.
-    parts = chunks.where("segmented").drop("segmented").repartition("page_id").sortWithinPartitions("page_id", "segment")
+    parts = chunks.where("segmented").repartition("record").sortWithinPartitions("record", "segment").select(*columns)
     records = whole.unionByName(parts.mapInArrow(_digested, schema))
     return records.select("page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), "refers_to")
 

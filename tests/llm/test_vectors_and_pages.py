@@ -53,3 +53,13 @@ def test_archives_round_trip(spark, tmp_path):
         payload = (h or "").encode()
         want = (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "response" if last == i else "revisit", None if last == i else last)
         assert (got[i].payload_bytes, got[i].payload_digest, got[i].record_type, got[i].refers_to) == want
+
+
+def test_long_pages_may_share_an_id_or_have_none(spark, tmp_path):
+    html = [(1, "a" * 50), (1, "b" * 40), (1, "b" * 40), (None, "c" * 30), (None, "d" * 60), (2, "a" * 50), (None, "a" * 50)]
+    rows = spark.createDataFrame([(i, "http://e.example/", h) for i, h in html], "page_id long, url string, html string")
+    WA.write_archives(rows.coalesce(1), str(tmp_path / "w"), "2024-01-01T00:00:00Z", 7)
+    got = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in WA.read_records(spark, str(tmp_path / "w")).collect()]
+    digest = lambda h: base64.b32encode(hashlib.sha1(h.encode()).digest()).decode()
+    want = [(i, len(h), digest(h), *(("revisit", 2) if h[0] == "a" and i != 2 else ("response", None))) for i, h in html]
+    assert sorted(got, key=str) == sorted(want, key=str)
