@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerscore.llm import class_language_model as LM
@@ -240,6 +241,26 @@ def test_language_model_counts_and_gain(docs, texts, nothing):
     assert LM.scores(nothing, vocabulary, model).count() == 0
 
 
+def test_every_word_is_classed_by_its_neighbours(spark):
+    """Made-up words of two kinds that take turns, all with the same ending."""
+    rng = random.Random(6)
+    kinds = [["".join(rng.choice("abcdefgh") for _ in range(6)) + "ing" for _ in range(150)] for _ in range(2)]
+    turns = lambda: [rng.choice(kinds[k % 2][: 10 if rng.random() < 0.4 else 150]) for k in range(40)]
+    training = spark.createDataFrame([(i, " ".join(turns())) for i in range(300)], "doc_id long, text string")
+    vocabulary = LM.word_counts(training).persist()
+    model = LM.fit(training, vocabulary, LM.ClassModelSize(classes=4, own_words=10, endings=5, carried_words=100))
+    assert 50 < len(model.words) <= 100
+    for least in (10, 100):  # words beyond the clustered ones, and only words that are not carried
+        own = [w[least:] for w in kinds]
+        if least == 100:
+            carried = set(model.words.tolist())
+            own = [[w for w in k if LM.words_of(pa.array([w])).hashes.view(np.int64)[0] not in carried] for k in kinds]
+        texts = [[rng.choice(own[k % 2]) for k in range(40)] for _ in range(20)]
+        rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(100 + i, " ".join(t[::2] + t[1::2])) for i, t in enumerate(texts)]
+        got = {r.doc_id: r.score for r in LM.scores(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, model).collect()}
+        assert all(got[i] > got[100 + i] + 5 for i in range(20))
+
+
 def test_toxic_words_are_found_in_held_out_documents(spark, nothing):
     rng = random.Random(3)
     plain = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(200)]
