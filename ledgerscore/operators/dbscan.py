@@ -7,50 +7,47 @@ wallets, numbered 0, 1, ... in order of their least wallet; a non-core wallet
 with a core neighbour joins the lowest-numbered such cluster; the rest is noise
 (-1). The result is unique.
 
-Plan:
-
-1. Wallets with equal vectors collapse into one weighted point, so a vector
-   shared by a third of all wallets is one row.
-2. Points are blocked by their distance rings around a few pivot points: with
-   rings of width >= radius, two neighbours lie in rings that differ by at
-   most one for every pivot (triangle inequality), so skipping other cell
-   pairs loses no neighbour. Crowded cells are cut into hashed tiles of at most
-   ``tile_size`` points, so every block pair is a bounded Arrow batch.
-3. Pass 1 (all points): weighted neighbour counts per block pair, summed per
-   point; core points follow.
-4. Pass 2 (core points only): each block pair emits a spanning forest of its
-   core-core links (a star per local component), never all pairs.
-5. Connected components of that forest by alternating large-star / small-star
-   rounds (Kiveris et al., SoCC 2014). Each round refers to the previous
-   round's edges several times, so every round is checkpointed: without the
-   cut the plan would grow exponentially with the rounds.
-6. Pass 3 (non-core points against core points): the lowest cluster number
-   among each point's core neighbours.
-
-Distance work is quadratic inside each neighbouring block pair, which is what
-exactness costs at a radius this wide relative to the unit cube; it is spread
-over as many tasks as there are block pairs.
+Plan (grid cells as in Gan and Tao, SIGMOD 2015):
+
+1. Wallets with equal vectors collapse into one weighted point. Points fall into
+   grid cells so small that all members of a cell are neighbours.
+2. A cell that weighs ``min_points`` is all core without distance work. Only
+   points of lighter cells, of which a cell has few, count their neighbours.
+3. Core points of a cell are connected. One point per cell stands for it: links
+   among these connect most cells, whatever the number of points. Cells that are
+   still apart, and whose boxes come within the radius, compare their points.
+4. Non-core points look for the lowest cluster number among core points in reach.
+
+So distance work grows with cells x points, not with points squared; on dense data
+the number of cells stops growing.
+
+Whatever has to meet meets in ``_meet``: points are dealt into rings around two
+pivot points, only neighbouring rings are compared (triangle inequality), and
+crowded rings are cut into hashed tiles, so each comparison is a bounded batch.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore import config
 from ledgerscore.functions.shipping import ship_with_tasks
 from ledgerscore.operators.components import component_roots
+from ledgerscore.operators.ledger import broadcast_if_small
 from ledgerscore.operators.ordering import dense_rank_within
 from ledgerscore.session import checkpoint
 
 ship_with_tasks(__name__)
 
 WALLET = "userWallet"
+# Distances round in the last digits: cells are this much smaller, rings this much wider.
+SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -75,144 +72,170 @@ def _within(xa: np.ndarray, xb: np.ndarray, radius: float, chunk_cells: int = 4_
     return out
 
 
-def _vectors(pdf: pd.DataFrame, dims: int) -> np.ndarray:
-    return pdf[[f"s{j}" for j in range(dims)]].to_numpy(dtype=np.float64)
+def _vectors(pdf: pd.DataFrame, dims: int, prefix: str = "s") -> np.ndarray:
+    return pdf[[f"{prefix}{j}" for j in range(dims)]].to_numpy(dtype=np.float64)
 
 
-def _count_kernel(dims: int, radius: float):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        x, w = _vectors(pdf, dims), pdf["weight"].to_numpy(dtype=np.int64)
-        side = pdf["side"].to_numpy()
-        a, b = side == 0, side == 1
-        if not b.any():
-            near = _within(x, x, radius)
-            counts = near.astype(np.int64) @ w
-            return pd.DataFrame({"pid": pdf["pid"].to_numpy(), "partial": counts})
-        near = _within(x[a], x[b], radius).astype(np.int64)
-        return pd.DataFrame(
-            {
-                "pid": np.concatenate([pdf["pid"].to_numpy()[a], pdf["pid"].to_numpy()[b]]),
-                "partial": np.concatenate([near @ w[b], near.T @ w[a]]),
-            }
-        )
+def _columns(dims: int, prefix: str = "s") -> list[str]:
+    return [f"{prefix}{j}" for j in range(dims)]
+
+
+Kernel = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
+
+
+def _meet(queries: DataFrame, data: DataFrame, dims: int, reach: float, tile_size: int, kernel: Kernel, schema: str) -> DataFrame:
+    """``kernel(queries, data)`` over batches in which every query meets every data row
+    within ``reach`` (and others) exactly once. Both have ``pid`` and ``s0..``."""
+    width = reach * (1 + SLACK)
+    distance = lambda pivot: "sqrt(" + " + ".join(f"pow({c} - {pivot}, 2)" for c in _columns(dims)) + ")"
+    ring = lambda pivot: F.expr(f"floor({distance(pivot)} / {width!r}D)")
+    near = lambda pivot: F.explode(F.sequence(ring(pivot) - 1, ring(pivot) + 1))
+    asked = queries.select("*", near(0).alias("r0")).select("*", near(1).alias("r1"))
+    held = data.select("*", ring(0).alias("r0"), ring(1).alias("r1"))
+    rings = ["r0", "r1"]
+    tiles = lambda df, name: df.groupBy(*rings).agg(F.ceil(F.count(F.lit(1)) / tile_size).alias(name))
+    sizes = broadcast_if_small(tiles(asked, "asked_tiles").join(tiles(held, "held_tiles"), rings))
+
+    def dealt(df: DataFrame, own: str, other: str, side: int) -> DataFrame:
+        tile = F.pmod(F.xxhash64("pid"), F.col(f"{own}_tiles"))
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_tiles") - 1))
+        rows = df.join(sizes, rings).select(*df.columns, tile.alias(own), every.alias(other))
+        return rows.withColumn("side", F.lit(side))
+
+    both = dealt(asked, "asked", "held", 0).unionByName(dealt(held, "held", "asked", 1), allowMissingColumns=True)
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        asking = pdf["side"].to_numpy() == 0
+        return kernel(pdf[asking], pdf[~asking])
+
+    return both.groupBy(*rings, "asked", "held").applyInPandas(compare, schema)
+
+
+def _counting(dims: int, radius: float) -> Kernel:
+    """The weight within the radius of each query."""
+
+    def kernel(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        near = _within(_vectors(asked, dims), _vectors(held, dims), radius)
+        return pd.DataFrame({"pid": asked["pid"], "partial": near @ held["weight"].to_numpy(dtype=np.int64)})
 
     return kernel
 
 
-def _components(adj: np.ndarray) -> np.ndarray:
-    """Component label (least member index) of each node of a boolean graph."""
-    m = adj.shape[0]
-    label = np.full(m, -1, dtype=np.int64)
-    for start in range(m):
-        if label[start] >= 0:
-            continue
-        label[start] = start
-        frontier = np.array([start])
-        while frontier.size:
-            reach = adj[frontier].any(axis=0) & (label < 0)
-            frontier = np.flatnonzero(reach)
-            label[frontier] = start
-    return label
+def _linking(dims: int, radius: float) -> Kernel:
+    """A spanning forest of the links between queries and data, never all pairs."""
+
+    def kernel(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        near = _within(_vectors(asked, dims), _vectors(held, dims), radius)
+        a, b = asked["pid"].to_numpy(), held["pid"].to_numpy()
+        left, links = near.any(axis=1), []
+        while left.any():
+            start = int(np.argmax(left))
+            rows, columns = np.zeros(len(a), bool), np.zeros(len(b), bool)
+            rows[start] = True
+            front = rows
+            while front.any():
+                new = near[front].any(axis=0) & ~columns
+                columns |= new
+                front = near[:, new].any(axis=1) & ~rows
+                rows |= front
+            links += [(a[start], x) for x in (*a[rows], *b[columns]) if x != a[start]]
+            left &= ~rows
+        return pd.DataFrame(links, columns=["u", "v"], dtype=object)
+
+    return kernel
 
 
-def _link_kernel(dims: int, radius: float):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pid", kind="stable").reset_index(drop=True)
-        x, side = _vectors(pdf, dims), pdf["side"].to_numpy()
-        adj = _within(x, x, radius)
-        if (side == 1).any():
-            same = side[:, None] == side[None, :]
-            adj &= ~same
-        label = _components(adj)
-        pid = pdf["pid"].to_numpy()
-        keep = label != np.arange(len(label))
-        return pd.DataFrame({"u": pid[keep], "v": pid[label[keep]]})
+def _approaching(dims: int, radius: float) -> Kernel:
+    """Pairs of cells in different groups whose boxes come within the radius."""
+
+    def kernel(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        gap2 = np.zeros((len(asked), len(held)))
+        for j in range(dims):
+            low_a, high_a, low_b, high_b = (x[f"{p}{j}"].to_numpy(dtype=np.float64) for x in (asked, held) for p in ("lo", "hi"))
+            gap = np.maximum(low_b[None, :] - high_a[:, None], low_a[:, None] - high_b[None, :])
+            gap2 += np.maximum(gap, 0) ** 2
+        apart = asked["root"].to_numpy()[:, None] < held["root"].to_numpy()[None, :]
+        i, k = np.nonzero(apart & (np.sqrt(gap2) <= radius * (1 + SLACK)))
+        a, b = asked.iloc[i], held.iloc[k]
+        return pd.DataFrame({
+            "cell_a": a["cell"].to_numpy(), "cell_b": b["cell"].to_numpy(), "u": a["root"].to_numpy(), "v": b["root"].to_numpy(),
+            "tiles_a": a["tiles"].to_numpy(), "tiles_b": b["tiles"].to_numpy(),
+        })
 
     return kernel
 
 
-def _border_kernel(dims: int, radius: float):
+def _touching(dims: int, radius: float):
+    """One link between the groups ``u`` and ``v`` if points of the two cells are in reach."""
+
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        x, side = _vectors(pdf, dims), pdf["side"].to_numpy()
-        core = pdf["cluster"].to_numpy(dtype=np.int64)
-        is_core = core >= 0
-        pids, found = [], []
-        diagonal = not (side == 1).any()
-        pairs = [(0, 0)] if diagonal else [(0, 1), (1, 0)]
-        for s_from, s_to in pairs:
-            src = np.flatnonzero((side == s_from) & ~is_core)
-            dst = np.flatnonzero((side == s_to) & is_core)
-            if src.size == 0 or dst.size == 0:
-                continue
-            near = _within(x[src], x[dst], radius)
-            best = np.where(near, core[dst][None, :], np.iinfo(np.int64).max).min(axis=1)
-            hit = best != np.iinfo(np.int64).max
-            pids.append(pdf["pid"].to_numpy()[src][hit])
-            found.append(best[hit])
-        if not pids:
-            return pd.DataFrame({"pid": pd.Series([], dtype=object), "cluster": pd.Series([], dtype=np.int32)})
-        return pd.DataFrame({"pid": np.concatenate(pids), "cluster": np.concatenate(found).astype(np.int32)})
+        x, first = _vectors(pdf, dims), pdf["side"].to_numpy() == 0
+        return pdf[["u", "v"]].head(int(_within(x[first], x[~first], radius).any()))
+
+    return kernel
+
+
+def _lowest(dims: int, radius: float) -> Kernel:
+    """The lowest cluster number within the radius of each query."""
+
+    def kernel(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        near = _within(_vectors(asked, dims), _vectors(held, dims), radius)
+        none = np.iinfo(np.int32).max
+        best = np.where(near, held["cluster"].to_numpy(dtype=np.int64)[None, :], none).min(axis=1, initial=none)
+        return pd.DataFrame({"pid": asked["pid"].to_numpy()[best < none], "border": best[best < none].astype(np.int32)})
 
     return kernel
 
 
 def weighted_points(scaled: DataFrame, dims: int) -> DataFrame:
     """One row per distinct vector: its least wallet (``pid``) and weight."""
-    cols = [f"s{j}" for j in range(dims)]
-    return scaled.groupBy(*cols).agg(F.min(WALLET).alias("pid"), F.count(F.lit(1)).alias("weight"))
-
-
-def _pivots(dims: int) -> list[list[float]]:
-    return [[0.0] * dims, [1.0] * dims]
-
-
-def _blocked(points: DataFrame, dims: int, params: DensityParams) -> tuple[DataFrame, DataFrame]:
-    """Points with their block id, and the neighbouring block pairs."""
-    width = params.radius * (1 + 1e-9)
-    rings = []
-    for k, p in enumerate(_pivots(dims)):
-        d2 = sum((F.col(f"s{j}") - F.lit(p[j])) * (F.col(f"s{j}") - F.lit(p[j])) for j in range(dims))
-        rings.append(F.floor(F.sqrt(d2) / F.lit(width)).cast("int").alias(f"r{k}"))
-    with_cells = points.select("*", *rings)
-    ring_cols = [f"r{k}" for k in range(len(rings))]
-    cells = with_cells.groupBy(*ring_cols).agg(F.count(F.lit(1)).alias("n"))
-    cells = cells.withColumn("tiles", F.ceil(F.col("n") / F.lit(params.tile_size)).cast("int"))
-    base = int(math.ceil(math.sqrt(dims) / width)) + 3
-    cell_id = sum(F.col(c) * F.lit(base**k) for k, c in enumerate(ring_cols))
-    blocks = cells.select(*ring_cols, cell_id.alias("cell"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
-    tiles_of = cells.select(cell_id.alias("cell"), "tiles")
-    pts = (
-        with_cells.withColumn("cell", cell_id)
-        .join(F.broadcast(tiles_of), "cell")
-        .withColumn("tile", F.pmod(F.xxhash64("pid"), F.col("tiles")).cast("int"))
-        .withColumn("bid", F.col("cell") * F.lit(1 << 20) + F.col("tile"))
-        .drop("tiles", *ring_cols, "cell", "tile")
-    )
-    offsets = F.explode(F.array(*[F.lit(o) for o in (-1, 0, 1)]))
-    near = blocks
-    for k, c in enumerate(ring_cols):
-        near = near.withColumn(f"o{k}", offsets).withColumn(f"n{c}", F.col(c) + F.col(f"o{k}")).drop(f"o{k}")
-    ncell = sum(F.col(f"n{c}") * F.lit(base**k) for k, c in enumerate(ring_cols))
-    near = near.select((F.col("cell") * F.lit(1 << 20) + F.col("tile")).alias("bid1"), ncell.alias("ncell"))
-    other = blocks.select(F.col("cell").alias("ncell"), (F.col("cell") * F.lit(1 << 20) + F.col("tile")).alias("bid2"))
-    pairs = near.join(other, "ncell").where(F.col("bid1") <= F.col("bid2")).select("bid1", "bid2").distinct()
-    return pts, pairs
-
-
-def _replicate(pts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each point once per block pair it belongs to, with its side (0: first
-    block, 1: second block of an off-diagonal pair)."""
-    first = pts.join(pairs, pts["bid"] == pairs["bid1"]).withColumn("side", F.lit(0))
-    second = pts.join(pairs.where(F.col("bid1") != F.col("bid2")), pts["bid"] == pairs["bid2"]).withColumn(
-        "side", F.lit(1)
+    return scaled.groupBy(*_columns(dims)).agg(F.min(WALLET).alias("pid"), F.count(F.lit(1)).alias("weight"))
+
+
+def grid_cell(dims: int, radius: float) -> Column:
+    """The name of a point's cell. Two points of a cell are within the radius."""
+    side = radius / dims**0.5 * (1 - SLACK)
+    return F.expr("concat_ws(','," + ", ".join(f"floor({c} / {side!r}D)" for c in _columns(dims)) + ")")
+
+
+def _connected_cells(core: DataFrame, dims: int, params: DensityParams) -> DataFrame:
+    """``cell, root`` of every cell with core points (``core``): the least core point of
+    the cells that are connected with it."""
+    cols = _columns(dims)
+    boxes = [f(c).alias(f"{p}{j}") for j, c in enumerate(cols) for f, p in ((F.min, "lo"), (F.max, "hi"))]
+    cells = checkpoint(
+        core.groupBy("cell")
+        .agg(F.min(F.struct("pid", *cols)).alias("one"), F.ceil(F.count(F.lit(1)) / params.tile_size).alias("tiles"), *boxes)
+        .select("cell", "one.*", "tiles", *_columns(dims, "lo"), *_columns(dims, "hi"))
     )
-    return first.unionByName(second).drop("bid")
+    ones = cells.select("pid", *cols)
+    roots = component_roots(_meet(ones, ones, dims, params.radius, params.tile_size, _linking(dims, params.radius), "u string, v string"))
+    placed = checkpoint(cells.join(roots.withColumnRenamed("node", "pid"), "pid", "left").withColumn("root", F.coalesce("root", "pid")))
+
+    # Points of two cells in reach of each other are at most this far from the cells' ones.
+    reach = params.radius * 3
+    schema = "cell_a string, cell_b string, u string, v string, tiles_a long, tiles_b long"
+    pairs = checkpoint(_meet(placed, placed, dims, reach, params.tile_size, _approaching(dims, params.radius), schema))
+    if pairs.isEmpty():
+        return placed.select("cell", "root")
+    tile = lambda tiles: F.pmod(F.xxhash64("pid"), F.col(tiles))
+    every = lambda tiles: F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
+    points = core.select("cell", "pid", *cols)
+    sides = [
+        pairs.join(points.withColumnRenamed("cell", f"cell_{own}"), f"cell_{own}")
+        .select("cell_a", "cell_b", "u", "v", *cols, tile(f"tiles_{own}").alias(f"at_{own}"), every(f"tiles_{other}").alias(f"at_{other}"), F.lit(side).alias("side"))
+        for side, (own, other) in enumerate((("a", "b"), ("b", "a")))
+    ]
+    met = sides[0].unionByName(sides[1]).groupBy("cell_a", "cell_b", "at_a", "at_b")
+    links = met.applyInPandas(_touching(dims, params.radius), "u string, v string").distinct()
+    joined = component_roots(links).select(F.col("node").alias("root"), F.col("root").alias("joined"))
+    return placed.select("cell", "root").join(joined, "root", "left").select("cell", F.coalesce("joined", "root").alias("root"))
 
 
 @dataclass
 class DensityResult:
-    """Per distinct vector: neighbours, role and cluster; and the component
-    root and size of each core point."""
+    """Per distinct vector: role and cluster; and the component root and size of each
+    core point."""
 
     points: DataFrame
     components: DataFrame
@@ -220,77 +243,49 @@ class DensityResult:
 
 def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = DensityParams()) -> DensityResult:
     """Run the density clustering over scaled wallets (columns s0..s{dims-1})."""
-    cols = [f"s{j}" for j in range(dims)]
-    # A pass reads its input several times (once per side of a block pair),
-    # so the outputs of the passes are checkpointed: that keeps the logical
-    # plans small and gives recomputation after a lost executor a short way
-    # back. Inputs with small plans are only persisted.
-    points = weighted_points(scaled, dims).persist()
-    pts, pairs = _blocked(points, dims, params)
-    pts, pairs = pts.persist(), pairs.persist()
-
-    base_cols = ["bid1", "bid2", "side", "pid", "weight", *cols]
-    counts = (
-        _replicate(pts, pairs)
-        .select(*base_cols)
-        .groupBy("bid1", "bid2")
-        .applyInPandas(_count_kernel(dims, params.radius), "pid string, partial long")
-        .groupBy("pid")
-        .agg(F.sum("partial").alias("neighbours"))
-    )
-    pts = checkpoint(pts.join(counts, "pid").withColumn("core", F.col("neighbours") >= params.min_points))
-
-    core_pts = pts.where("core")
-    links = (
-        _replicate(core_pts, pairs)
-        .select("bid1", "bid2", "side", "pid", *cols)
-        .groupBy("bid1", "bid2")
-        .applyInPandas(_link_kernel(dims, params.radius), "u string, v string")
-    )
-    roots = component_roots(links)
-    core_roots = (
-        core_pts.select("pid", "weight")
-        .join(roots.withColumnRenamed("node", "pid"), "pid", "left")
-        .select("pid", "weight", F.coalesce("root", "pid").alias("root"))
+    cols, near = _columns(dims), (dims, params.radius, params.tile_size)
+    points = checkpoint(weighted_points(scaled, dims).withColumn("cell", grid_cell(dims, params.radius)))
+    light = points.groupBy("cell").agg(F.sum("weight").alias("weight")).where(F.col("weight") < params.min_points)
+    open_points = points.join(light.select("cell"), "cell", "left_semi")
+    counts = _meet(open_points, points, *near, _counting(dims, params.radius), "pid string, partial long")
+    thin = counts.groupBy("pid").agg(F.sum("partial").alias("neighbours")).where(F.col("neighbours") < params.min_points)
+    points = checkpoint(points.join(thin.select("pid", F.lit(True).alias("thin")), "pid", "left"))
+
+    core = points.where("thin is null")
+    rooted = core.select("pid", "weight", "cell").join(_connected_cells(core, dims, params), "cell").drop("cell")
+    rooted = checkpoint(rooted)
+    sizes = rooted.groupBy("root").agg(F.sum("weight").alias("size"))
+    components = checkpoint(rooted.join(dense_rank_within(sizes, [], ["root"], out="cluster"), "root"))
+
+    labelled = points.join(components.select("pid", "cluster"), "pid", "left")
+    border = _meet(
+        points.where("thin").select("pid", *cols), labelled.where("thin is null").select("pid", "cluster", *cols), *near,
+        _lowest(dims, params.radius), "pid string, border int",
     )
-    sizes = core_roots.groupBy("root").agg(F.sum("weight").alias("size"))
-    numbered = dense_rank_within(sizes.select("root"), [], ["root"], out="cluster")
-    core_clusters = core_roots.join(numbered, "root").join(sizes, "root").persist()
+    labelled = labelled.join(border.groupBy("pid").agg(F.min("border").alias("border")), "pid", "left")
+    role = F.when(F.col("thin").isNull(), "core").when(F.col("border").isNotNull(), "border").otherwise("noise")
+    result = labelled.select("pid", *cols, role.alias("role"), F.coalesce("cluster", "border", F.lit(-1)).cast("int").alias("cluster"))
+    return DensityResult(points=checkpoint(result), components=components)
 
-    labelled = pts.join(core_clusters.select("pid", "cluster"), "pid", "left").withColumn(
-        "cluster", F.coalesce(F.col("cluster"), F.lit(-1))
-    )
-    border = (
-        _replicate(labelled, pairs)
-        .select("bid1", "bid2", "side", "pid", "cluster", *cols)
-        .groupBy("bid1", "bid2")
-        .applyInPandas(_border_kernel(dims, params.radius), "pid string, cluster int")
-        .groupBy("pid")
-        .agg(F.min("cluster").alias("border_cluster"))
-    )
-    result = labelled.join(border, "pid", "left").select(
-        "pid",
-        *cols,
-        "weight",
-        "neighbours",
-        F.when(F.col("core"), F.lit("core"))
-        .when(F.col("border_cluster").isNotNull(), F.lit("border"))
-        .otherwise(F.lit("noise"))
-        .alias("role"),
-        F.when(F.col("core"), F.col("cluster")).otherwise(F.coalesce("border_cluster", F.lit(-1))).cast("int").alias("cluster"),
-    )
-    return DensityResult(points=checkpoint(result), components=core_clusters)
+
+def neighbour_counts(scaled: DataFrame, dims: int, params: DensityParams = DensityParams()) -> DataFrame:
+    """``userWallet, neighbours``: wallets within the radius of each wallet, itself
+    included. Exact counts for all wallets compare all points in reach; clustering does
+    not need them."""
+    points = checkpoint(weighted_points(scaled, dims))
+    counts = _meet(points, points, dims, params.radius, params.tile_size, _counting(dims, params.radius), "pid string, partial long")
+    counts = counts.groupBy("pid").agg(F.sum("partial").alias("neighbours"))
+    return scaled.join(points.join(counts, "pid").select(*_columns(dims), "neighbours"), _columns(dims)).select(WALLET, "neighbours")
 
 
 def wallet_density(scaled: DataFrame, result: DensityResult, dims: int) -> DataFrame:
-    """Each wallet with its vector's neighbours, role and cluster."""
-    cols = [f"s{j}" for j in range(dims)]
-    return scaled.join(result.points.drop("pid", "weight"), cols)
+    """Each wallet with its vector's role and cluster."""
+    return scaled.join(result.points.drop("pid"), _columns(dims))
 
 
 def core_components(scaled: DataFrame, result: DensityResult, dims: int) -> DataFrame:
     """Each core wallet with its component root (least core wallet) and size."""
-    cols = [f"s{j}" for j in range(dims)]
+    cols = _columns(dims)
     comp = result.components.select("pid", "root", "size").join(result.points.select("pid", *cols), "pid")
     return scaled.join(comp.drop("pid"), cols).select(WALLET, "root", F.col("size").cast("bigint"))
 
@@ -298,6 +293,5 @@ def core_components(scaled: DataFrame, result: DensityResult, dims: int) -> Data
 def dbscan(
     scaled: DataFrame, dims: int = len(config.CLUSTER_FEATURES), params: DensityParams = DensityParams()
 ) -> DataFrame:
-    """Wallet labels: ``userWallet, cluster`` (-1 for noise), plus role and neighbours."""
-    result = density_cluster(scaled, dims, params)
-    return wallet_density(scaled, result, dims)
+    """Wallet labels: ``userWallet, cluster`` (-1 for noise), plus role."""
+    return wallet_density(scaled, density_cluster(scaled, dims, params), dims)

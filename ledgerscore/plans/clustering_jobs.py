@@ -133,8 +133,7 @@ def cluster_dbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dbscan_neighbour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wallets within radius 0.5 of each wallet, itself included."""
-    scaled, result = _density(spark, tables_dir)
-    return DB.wallet_density(scaled, result, DIMS).select(WALLET, "neighbours")
+    return DB.neighbour_counts(scaled_of(spark, tables_dir), DIMS)
 
 
 def dbscan_point_roles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerscore.operators import dbscan as DB
 from ledgerscore.operators.components import component_roots
@@ -53,8 +52,9 @@ def frame(spark, x: np.ndarray, wallets: list[str]):
 
 
 def run(spark, x, wallets, params):
-    out = DB.dbscan(frame(spark, x, wallets), x.shape[1], params).collect()
-    return {r["userWallet"]: r["cluster"] for r in out}, {r["userWallet"]: r["neighbours"] for r in out}
+    scaled = frame(spark, x, wallets)
+    out, counts = DB.dbscan(scaled, x.shape[1], params), DB.neighbour_counts(scaled, x.shape[1], params)
+    return {r["userWallet"]: r["cluster"] for r in out.collect()}, {r["userWallet"]: r["neighbours"] for r in counts.collect()}
 
 
 def test_line_case_radius_inclusive(spark):
@@ -101,9 +101,38 @@ def test_roles_follow_counts(spark):
     rng = np.random.default_rng(3)
     x = rng.uniform(0, 1, size=(60, 2))
     wallets = [f"r{i:03d}" for i in range(60)]
-    result = DB.density_cluster(frame(spark, x, wallets), 2, DensityParams(0.15, 4, tile_size=8))
-    rows = DB.wallet_density(frame(spark, x, wallets), result, 2).select("userWallet", "neighbours", "role", "cluster")
-    for r in rows.collect():
-        assert (r["role"] == "core") == (r["neighbours"] >= 4)
+    params = DensityParams(0.15, 4, tile_size=8)
+    scaled = frame(spark, x, wallets)
+    counts = {r["userWallet"]: r["neighbours"] for r in DB.neighbour_counts(scaled, 2, params).collect()}
+    for r in DB.dbscan(scaled, 2, params).collect():
+        assert (r["role"] == "core") == (counts[r["userWallet"]] >= 4)
         assert (r["role"] == "noise") == (r["cluster"] == -1)
-    assert rows.where(F.col("neighbours") < 1).count() == 0
+    assert len(counts) == 60 and min(counts.values()) >= 1
+
+
+def test_small_radius_and_touching_bars(spark):
+    # Two bars whose nearest points, not their cells' first points, are in reach; and a far one.
+    bar = lambda y, shift: [(k / 1000 + shift, y) for k in range(60)]
+    x = np.array(bar(0.5, 0) + bar(0.5095, 0.066) + bar(0.9, 0) + [(0.3, 0.3)])
+    wallets = [f"b{(7 * i) % 181:03d}" for i in range(len(x))]
+    want, counts = brute_force(x, wallets, 0.01, 5)
+    assert run(spark, x, wallets, DensityParams(0.01, 5, tile_size=16)) == (want, counts)
+
+
+def test_distance_work_follows_cells_not_points(spark, monkeypatch):
+    """Ten times the points in the same space: far less than a hundred times the work."""
+    compared = spark.sparkContext.accumulator(0)
+    within = DB._within
+
+    def counted(xa, xb, radius):
+        compared.add(len(xa) * len(xb))
+        return within(xa, xb, radius)
+
+    monkeypatch.setattr(DB, "_within", counted)
+    work = []
+    for n in (400, 4000):
+        x = np.random.default_rng(5).normal(0.5, 0.1, size=(n, 2))
+        before = compared.value
+        DB.dbscan(frame(spark, x, [f"d{i:05d}" for i in range(n)]), 2, DensityParams(0.1, 5)).collect()
+        work.append(compared.value - before)
+    assert 0 < work[1] < 15 * work[0], work
