@@ -8,29 +8,49 @@ runs inside whole-stage code generation with no Python on the row path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, VariantType
+from pyspark.sql.types import VariantType
 
 # A text amount is a number only if, once surrounding white space is trimmed, it
 # is an optional sign, digits with at most one decimal point (at least one
 # digit), and an optional exponent.
 NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# What comes before a number in JSON text, whole strings included, and the number.
+NUMBERS_IN_JSON = (
+    r'\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)(-?\d[\d.eE+-]*+)'
+)
+
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def parse_payload(payload: Column, data_type: DataType | None = None) -> Column:
-    """The payload as a VARIANT: JSON text is parsed (invalid JSON gives NULL);
-    a column that is already a VARIANT is used as it is."""
+def _listed(payload: Column) -> Column:
+    """JSON text parsed inside brackets: the parser ignores what follows a value, but not
+    there. Invalid JSON gives NULL."""
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+
+
+def _only_value(listed: Column) -> Column:
+    """The value of a parsed list that has just one."""
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def with_payload(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Adds the payload as a VARIANT: JSON text is parsed, once per row, because its parse
+    has a projection of its own; a column that is already a VARIANT is used as it is."""
+    data_type = df.schema[column].dataType
     if isinstance(data_type, VariantType):
-        return payload
-    if data_type is not None and not isinstance(data_type, StringType):
-        payload = payload.cast("string")
-    # The parser ignores what follows a value; inside brackets it cannot.
-    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+        return df.withColumn(name, F.col(column))
+    return df.withColumn(name, _listed(F.col(column).cast("string"))).withColumn(name, _only_value(F.col(name)))
+
+
+def written_number(payload: Column, key: str) -> Column:
+    """The number under ``key`` of a JSON object, digit for digit as the text has it.
+
+    Parsers return a number's value, not its text, so numbers are put in quotes first;
+    those inside strings are passed over."""
+    return F.get_json_object(F.regexp_replace(payload, NUMBERS_IN_JSON, '$1"$2"'), f"$.{key}")
 
 
 def is_object(payload: Column) -> Column:
@@ -49,69 +69,11 @@ def finite_or_null(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def text_to_number(text: Column) -> Column:
-    """Numeric text to a double by the plain-number rule; other text is NULL."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return finite_or_null(F.when(trimmed.rlike(NUMBER_TEXT), trimmed.try_cast("double")))
-
-
 def variant_kind(value: Column) -> Column:
     """The variant's scalar type name (STRING, BIGINT, DECIMAL(p,s), ...)."""
     return F.schema_of_variant(value)
 
 
-def variant_number(value: Column) -> Column:
-    """A payload value as a number: JSON numbers keep their value, text follows
-    the plain-number rule, anything else (booleans, objects, arrays) is NULL."""
-    kind = variant_kind(value)
-    numeric = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL")
-    return (
-        F.when(kind == "STRING", text_to_number(F.try_variant_get(value, "$", "string")))
-        .when(numeric, finite_or_null(F.try_variant_get(value, "$", "double")))
-    )
-
-
-def variant_raw_text(value: Column) -> Column:
-    """A value as text: a JSON string's content, or the JSON text of anything else."""
-    return F.when(variant_kind(value) == "STRING", F.try_variant_get(value, "$", "string")).otherwise(
-        F.to_json(value)
-    )
-
-
-def payload_number(payload: Column, key: str, default: float = 0.0) -> Column:
-    """Number under ``key`` with the ledger defaults: ``default`` when the key is
-    absent or the payload is not an object; NULL for JSON null or non-numbers."""
-    value = payload_field(payload, key)
-    return (
-        F.when(~is_object(payload) | value.isNull(), F.lit(default))
-        .when(F.is_variant_null(value), F.lit(None).cast("double"))
-        .otherwise(variant_number(value))
-    )
-
-
-def payload_text(payload: Column, key: str, default: str = "") -> Column:
-    """Text under ``key`` exactly as written: ``default`` when absent or not an
-    object, NULL for JSON null, the JSON text for a non-text value."""
-    value = payload_field(payload, key)
-    return (
-        F.when(~is_object(payload) | value.isNull(), F.lit(default))
-        .when(F.is_variant_null(value), F.lit(None).cast("string"))
-        .otherwise(variant_raw_text(value))
-    )
-
-
-def is_valid_number(payload: Column, key: str) -> Column:
-    """True when the object holds ``key`` with a value that reads as a number."""
-    value = payload_field(payload, key)
-    return value.isNotNull() & ~F.is_variant_null(value) & variant_number(value).isNotNull()
-
-
-def has_value(payload: Column, key: str) -> Column:
-    """True when the object holds ``key`` with a non-null value."""
-    value = payload_field(payload, key)
-    return F.coalesce(value.isNotNull() & ~F.is_variant_null(value), F.lit(False))
-
-
 # Staged evaluation over a DataFrame. Catalyst keeps a projection separate when
 # merging it would repeat an expensive expression, so each stage below runs
 # once per row: parse the payload, pick each field, classify it, convert it.
@@ -119,11 +81,11 @@ def has_value(payload: Column, key: str) -> Column:
 PAYLOAD_KEYS = {"amount": "_amt", "assetPriceUSD": "_prc", "assetSymbol": "_sym"}
 
 
-def with_payload_parts(df, column: str = "actionData", keys: dict[str, str] = PAYLOAD_KEYS):
+def with_payload_parts(df: DataFrame, column: str = "actionData", keys: dict[str, str] = PAYLOAD_KEYS):
     """Adds ``_obj`` (payload is an object) and, per key, the field's variant
     (``<p>``), kind (``<p>_kind``), text (``<p>_text``) and the double its
     number rule gives (``<p>_num``)."""
-    parsed = df.withColumn("_p", parse_payload(F.col(column), df.schema[column].dataType))
+    parsed = with_payload(df, column, "_p")
     fields = parsed.withColumns(
         {"_obj": is_object(F.col("_p")), **{p: payload_field(F.col("_p"), k) for k, p in keys.items()}}
     ).drop("_p")
@@ -137,8 +99,7 @@ def with_payload_parts(df, column: str = "actionData", keys: dict[str, str] = PA
     for p in keys.values():
         kind, text = F.col(f"{p}_kind"), F.col(f"{p}_text")
         trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-        numeric = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL")
-        candidate = F.when(kind == "STRING", F.when(trimmed.rlike(NUMBER_TEXT), trimmed)).when(numeric, text)
+        candidate = F.when(kind == "STRING", F.when(trimmed.rlike(NUMBER_TEXT), trimmed)).when(is_number(p), text)
         numbers[f"{p}_x"] = candidate.try_cast("double")
     converted = kinds.withColumns(numbers)
     return converted.withColumns({f"{p}_num": finite_or_null(F.col(f"{p}_x")) for p in keys.values()}).drop(
@@ -168,9 +129,19 @@ def part_text(prefix: str, default: str = "") -> Column:
     )
 
 
-def part_raw_text(prefix: str) -> Column:
-    """A staged field as written: string content, or JSON text of a number."""
-    return F.when(F.col(f"{prefix}_kind") == "STRING", F.col(f"{prefix}_text")).otherwise(F.to_json(F.col(prefix)))
+def is_number(prefix: str) -> Column:
+    """The staged field is a JSON number."""
+    kind = F.col(f"{prefix}_kind")
+    return kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL")
+
+
+def part_raw_text(prefix: str, payload: Column, key: str) -> Column:
+    """A staged field as written: string content, a number's own digits, or other JSON text."""
+    return (
+        F.when(F.col(f"{prefix}_kind") == "STRING", F.col(f"{prefix}_text"))
+        .when(is_number(prefix), written_number(payload, key))
+        .otherwise(F.to_json(F.col(prefix)))
+    )
 
 
 def part_present(prefix: str) -> Column:

@@ -8,7 +8,7 @@ union), so a wallet holding a third of all rows is pre-aggregated on the map
 side and never concentrates raw rows in one task.
 
 The same aggregate state serves the point-in-time snapshots (state per wallet
-and month, merged per snapshot) and the streaming upkeep of the table.
+and snapshot interval, merged per snapshot) and the streaming upkeep of the table.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore import config
+from ledgerscore.functions.payload import finite_or_null
 from ledgerscore.functions.score import ratio_or_zero
-from ledgerscore.functions.time import as_of_literal, whole_days
+from ledgerscore.functions.time import as_of_epoch, as_of_literal, whole_days
 
 WALLET = "userWallet"
 
@@ -67,8 +68,14 @@ def merge_aggregates(actions: Sequence[str] = config.ACTIONS) -> list[Column]:
     return aggs
 
 
+def with_finite_usd(ledger: DataFrame) -> DataFrame:
+    """``ledger`` with USD values that overflowed as missing: one of them would make a
+    wallet's sums infinite and leave no scale to compare wallets on."""
+    return ledger.withColumn("amount_usd", finite_or_null(F.col("amount_usd")))
+
+
 def wallet_state(ledger: DataFrame, actions: Sequence[str] = config.ACTIONS) -> DataFrame:
-    return ledger.groupBy(WALLET).agg(*state_aggregates(actions))
+    return with_finite_usd(ledger).groupBy(WALLET).agg(*state_aggregates(actions))
 
 
 def _action_values(a: str) -> dict[str, Column]:
@@ -284,20 +291,14 @@ def snapshot_features(
     """Point-in-time feature vectors: for each snapshot time s, the features of
     the rows with ts < s, measured as of s.
 
-    State is aggregated once per (wallet, month); each month's state is then
-    copied to the later snapshots and merged. The copies are of pre-aggregated
-    state (at most one row per wallet and month), never of raw rows.
+    State is aggregated once per wallet and first snapshot that covers the row; it is then
+    copied to the later snapshots and merged. The copies are of pre-aggregated state (at
+    most one row per wallet and snapshot), never of raw rows.
     """
-    from ledgerscore.functions.time import as_of_epoch, month_start
-
     times = F.array(*[F.timestamp_seconds(F.lit(as_of_epoch(s))) for s in snapshots])
-    monthly = (
-        ledger.where(F.col("ts").isNotNull())
-        .withColumn("month", month_start(F.col("ts")))
-        .groupBy(WALLET, "month")
-        .agg(*state_aggregates())
-    )
-    spread = monthly.withColumn("as_of", F.explode(F.filter(times, lambda s: s > F.col("month")))).drop("month")
+    covered = with_finite_usd(ledger).withColumn("first", F.array_min(F.filter(times, lambda s: s > F.col("ts"))))
+    state = covered.where(F.col("first").isNotNull()).groupBy(WALLET, "first").agg(*state_aggregates())
+    spread = state.withColumn("as_of", F.explode(F.filter(times, lambda s: s >= F.col("first")))).drop("first")
     merged = spread.groupBy("as_of", WALLET).agg(*merge_aggregates())
     feats = finalize_features(merged, F.col("as_of"), keys=("as_of", WALLET))
     return feats.select("as_of", WALLET, feature_vector(feats, names).alias("features"))

@@ -49,7 +49,7 @@ def numeric_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_documents(spark, tables_dir).select("doc_id", "actionData")
     parts = P.with_payload_parts(raw).select(
         "doc_id", (F.col("_obj") & P.part_present("_amt")).alias("_has"),
-        P.part_raw_text("_amt").alias("raw"), F.col("_amt_num").alias("value"),
+        P.part_raw_text("_amt", F.col("actionData"), "amount").alias("raw"), F.col("_amt_num").alias("value"),
     )
     return P.filter_after_projection(parts, F.col("_has")).drop("_has")
 

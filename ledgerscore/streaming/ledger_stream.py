@@ -129,7 +129,7 @@ def maintain_wallet_features(
         .option("maxFilesPerTrigger", files_per_batch)
         .load(source_dir)
     )
-    state = normalize_ledger(docs).groupBy(WALLET).agg(*FT.state_aggregates())
+    state = FT.wallet_state(normalize_ledger(docs))
     return (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)

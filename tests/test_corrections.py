@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.payload import parse_payload
+from ledgerscore.functions import payload as P
 from ledgerscore.operators import validation as V
 from ledgerscore.plans import clustering_jobs as CJ
 from ledgerscore.plans.landing_jobs import upsert_documents
@@ -39,8 +39,19 @@ def test_exported_wallets_come_back_exactly(spark, tmp_path):
 
 def test_text_after_a_payload_makes_it_invalid(spark):
     rows = [('{"amount":5}',), ('{"amount":5} xyz',), ("1, 2",), ("",), ("null",)]
-    parsed = spark.createDataFrame(rows, "p string").select(F.to_json(parse_payload(F.col("p"))).alias("v"))
-    assert [r.v for r in parsed.collect()] == ['{"amount":5}', None, None, None, "null"]
+    parsed = P.with_payload(spark.createDataFrame(rows, "p string"), "p", "v")
+    assert [r.v for r in parsed.select(F.to_json("v").alias("v")).collect()] == ['{"amount":5}', None, None, None, "null"]
+    # The parse is not repeated in later projections.
+    plan = P.with_payload_parts(parsed.select("p"), "p")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_numbers_come_back_as_written(spark):
+    long = '"permit": "' + "ab 12 " * 20_000 + '", '
+    written = ["1.50", "100.0", "1.5e3", "-0", "12345678901234567890123456789012345678901234567890.10", "7", "1E+2"]
+    rows = [f'{{"x 9": ["a\\" 5", -3.0], {long if i == 5 else ""}"amount" : {n} , "z": 1.0}}' for i, n in enumerate(written)]
+    got = spark.createDataFrame([(r,) for r in rows], "p string").select(P.written_number(F.col("p"), "amount").alias("n"))
+    assert [r.n for r in got.collect()] == written
 
 
 def test_unknown_clustering_is_an_error(spark):
