@@ -7,8 +7,8 @@ SHA-1, so no task needs a whole payload in memory. Payloads that occur more than
 once are stored once; the other records revisit it.
 
 Archives are gzipped text files written by Spark's text writer, so they can live in
-any storage that Spark reaches. A segment never contains the line that starts the
-next record: a payload that has this line is cut inside it.
+any storage that Spark reaches. No segment contains the version line that starts a
+record: a payload that has it is cut inside it, wherever it stands.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def _base32(hexadecimal: pa.Array) -> pa.Array:
 
 def _chunks(text: Column, chars: int) -> Column:
     """The text in pieces of at most ``chars`` characters; an empty text is one."""
-    parts = F.split(text, r"(?<=\r\n)(?=\r\nWARC/1\.1\r\n)")
+    parts = F.split(text, r"(?<=WARC)(?=/1\.1)")
     pieces = F.flatten(F.transform(parts, lambda p: F.regexp_extract_all(p, F.lit(f"(?s).{{1,{chars}}}"), F.lit(0))))
     return F.when(F.size(pieces) > 0, pieces).otherwise(F.array(F.lit("")))
 

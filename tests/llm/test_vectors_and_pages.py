@@ -41,11 +41,14 @@ def test_no_vectors(spark):
     assert ED.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
-def test_archives_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("chars", [7, WA.CHUNK_CHARS])
+def test_archives_round_trip(spark, tmp_path, chars):
     # Payloads that hold the archive's own separators were made up to break it.
-    html = ["a\r\n\r\nWARC/1.1\r\nb", "\r\n\r\n\r\n", "", None, "é" * 10, "\r\n", "é" * 10, "\r\n\r\nWARC/1.1\r\n" * 3, "x" * 1000]
+    version, end = WA.VERSION, WA.END
+    html = [a + b + c for a in ("", end, "a" + end, "\r\n") for b in (version, version[:-2], version * 2) for c in ("", end, "b", end + version + "c")]
+    html += ["a\r\n\r\nWARC/1.1\r\nb", "\r\n\r\n\r\n", "", None, "é" * 10, "\r\n", "é" * 10, "\r\n\r\nWARC/1.1\r\n" * 3, "x" * 1000]
     rows = [(i, None if i % 4 == 0 else f"http://e.example/{i}\r\nX: 1", h) for i, h in enumerate(html)]
-    WA.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"), "2024-01-01T00:00:00Z", 7)
+    WA.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"), "2024-01-01T00:00:00Z", chars)
     got = {r.page_id: r for r in WA.read_records(spark, str(tmp_path / "w")).collect()}
     assert len(got) == len(html)
     for i, h in enumerate(html):
