@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.shipping import ship_with_tasks
+from ledgerscore.functions.shipping import sent_to_tasks, ship_with_tasks
 from ledgerscore.llm.words import Words, slices, words_of
 from ledgerscore.session import run_folder, written
 from ledgerscore.sources.tables import read_table
@@ -177,14 +177,14 @@ def _encoded(docs: DataFrame, words: np.ndarray, units: Units, classes: np.ndarr
     """``codes, others`` of each text. Codes are 32-bit numbers: the place of a word in
     ``words`` from 1, for other words their first class below zero, and 0 for the end.
     ``others`` has the hashes of the other words."""
-    sent = docs.sparkSession.sparkContext.broadcast((words, units, classes))
+    sent = sent_to_tasks(docs.sparkSession, (words, units, classes))
 
     def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         ends = (bounds * values.itemsize).astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(values.tobytes())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, units, classes = sent.value
+        words, units, classes = sent()
         for batch in batches:
             for lo, hi in slices(batch["text"]):
                 found = words_of(batch["text"].slice(lo, hi - lo))
@@ -284,9 +284,10 @@ def _settled(encoded: DataFrame, kinds: np.ndarray, classes: int) -> tuple[np.nd
 
 
 def _other_classes(encoded: DataFrame, kinds: np.ndarray, between: np.ndarray) -> DataFrame:
-    """``word, kind, beside`` of all words that are not carried. ``beside`` has a number
-    for each occurrence: twice the class bigram of its neighbours, and one more when
-    the word after it is not carried either."""
+    """``word, kind, beside, times`` of all words that are not carried. ``beside`` has a
+    number for each kind of place a word stands in, and ``times`` how often it does: twice
+    the class bigram of its neighbours, and one more when the word after it is not
+    carried either."""
     classes, sent = len(between), encoded.sparkSession.sparkContext.broadcast(kinds)
     affinity = _affinity(between)
     by_pair = affinity[None, :classes] + affinity[classes:, None]  # class before, class after, own class
@@ -306,11 +307,16 @@ def _other_classes(encoded: DataFrame, kinds: np.ndarray, between: np.ndarray) -
             starts = beside.offsets.to_numpy()[:-1] - beside.offsets[0].as_py()
             kind = np.zeros(0, np.int64)
             if len(beside):
-                kind = np.argmax(np.add.reduceat(by_pair[beside.flatten().to_numpy()], starts), axis=1)
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(kind.astype(np.int32)), beside], names=["word", "kind", "beside"])
+                worth = by_pair[beside.flatten().to_numpy()] * batch["times"].flatten().to_numpy()[:, None]
+                kind = np.argmax(np.add.reduceat(worth, starts), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch["word"], pa.array(kind.astype(np.int32)), beside, batch["times"]], names=["word", "kind", "beside", "times"]
+            )
 
-    found = encoded.mapInArrow(run, "word long, beside int").groupBy("word").agg(F.collect_list("beside").alias("beside"))
-    return found.mapInArrow(choose, "word long, kind int, beside array<int>")
+    places = encoded.mapInArrow(run, "word long, beside int").repartition("word").groupBy("word", "beside").agg(F.count(F.lit(1)).alias("n"))
+    listed = F.collect_list(F.struct("beside", "n")).alias("places")
+    found = places.groupBy("word").agg(listed).select("word", F.col("places.beside").alias("beside"), F.col("places.n").alias("times"))
+    return found.mapInArrow(choose, "word long, kind int, beside array<int>, times array<long>")
 
 
 @dataclass
@@ -375,7 +381,8 @@ def fit(training: DataFrame, vocabulary: DataFrame, size: ClassModelSize = Class
         first = vocabulary.where(F.col("n") >= int(counts.min())).select("word", "ending").toArrow().sort_by("word")["ending"].to_numpy()
     kinds, between, carried = _settled(encoded, np.concatenate(([0], classes[units.at(words, first)])), size.classes)
     others = written(_other_classes(encoded, kinds, between), f"{folder}/others")
-    for r in others.select("kind", F.explode("beside").alias("beside")).groupBy("kind", "beside").count().collect():
+    places = others.select("kind", F.explode(F.arrays_zip("beside", "times")).alias("p")).select("kind", "p.*")
+    for r in places.groupBy("kind", "beside").agg(F.sum("times").alias("count")).collect():
         (before, after), uncarried = divmod(r["beside"] // 2, size.classes), r["beside"] % 2
         carried[before, r["kind"]] += r["count"]
         if not uncarried:
@@ -405,11 +412,11 @@ def scores(docs: DataFrame, vocabulary: DataFrame, model: ClassModel) -> DataFra
     Tokens are the words and one end of text. ``score`` is the log10 probability of the
     text, ``base_score`` that of a unigram model with one added to each count. Null
     texts are empty: their end is their only token. Repeated rows are scored each."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = sent_to_tasks(docs.sparkSession, model)
     added = float(np.log10(model.n_tokens + model.n_types + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, row = sent.value, TaskContext.get().partitionId() << 33
+        m, row = sent(), TaskContext.get().partitionId() << 33
         for batch in batches:
             for lo, hi in slices(batch["text"]):
                 found = words_of(batch["text"].slice(lo, hi - lo))
