@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.shipping import ship_with_tasks
 from ledgerscore.llm.numbering import numbered_within
+from ledgerscore.llm.words import slices
 from ledgerscore.session import run_folder, written
 from ledgerscore.sources.tables import read_table
 
@@ -31,6 +33,8 @@ ship_with_tasks(__name__)
 
 #: Marks that end many words and are tokens of their own after a letter.
 MARKS = tuple(".,;:!?")
+#: Texts of about this many bytes learn their new words together.
+LEARNT_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -46,8 +50,8 @@ class Packing:
 class WordTokenizer:
     """Token ids of texts, as bytes of 32-bit numbers, for BPE tokenizers that split at
     white space and between letters and marks, and end each part's last token with the
-    suffix of word ends. Each distinct word is encoded once and kept; the store is
-    emptied when it holds ``most`` words."""
+    suffix of word ends. Each distinct word is encoded once and kept. When the store holds
+    more than ``most`` words, the later half goes: common words are met first."""
 
     def __init__(self, definition: str, most: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -59,40 +63,43 @@ class WordTokenizer:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Encode words that are not known. Words of letters are encoded as one text and
         told apart by the word ends; all others one by one."""
-        letters, marked, others = [], [], []
-        for w in words:
-            core = w[:-1] if w[-1:] in MARKS else w
-            if core.isalpha() and core.lower().isalpha():
-                if core not in self.known:
-                    letters.append(core)
-                if core is not w:
-                    marked.append(w)
-            else:
-                others.append(w)
-        letters = list(dict.fromkeys(letters))
+        letters = {w for w in words if w.isalpha()}
+        others = words - letters
+        marked = [w for w in others if w[-1] in MARKS and w[:-1].isalpha()]
+        others.difference_update(marked)
+        letters.update(w[:-1] for w in marked)
+        letters = letters.difference(self.known)
+        if not "".join(letters).lower().isalpha():  # a few letters gain a mark in lower case
+            split = {w for w in letters if not w.lower().isalpha()}
+            letters -= split
+            others |= split
         if letters:
-            ids = np.array(self.encoder.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+            encoded = self.encoder.encode_batch_fast([" ".join(letters)], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, "<u4")
             held, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
             self.known.update(zip(letters, (held[i:j] for i, j in zip([0, *ends], ends)), strict=True))
-        others += [m for m in {w[-1] for w in marked} if m not in self.known]
+        others.update({w[-1] for w in marked}.difference(self.known))
         if others:
-            for w, e in zip(others, self.encoder.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            alone = list(others)
+            for w, e in zip(alone, self.encoder.encode_batch_fast(alone, add_special_tokens=False), strict=True):
                 self.known[w] = np.array(e.ids, "<u4").tobytes()
-        for w in marked:
-            self.known[w] = self.known[w[:-1]] + self.known[w[-1]]
+        known = self.known
+        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in marked])
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text. New words of all texts are learnt together."""
         # str.split also splits at four control characters that are no white space here.
-        words = text.split(" ") if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+        words = [t.split(" ") if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
         if len(self.known) > self.most:
-            self.known.clear()
-        new = [w for w in set(words) if w not in self.known]
+            self.known = dict(islice(self.known.items(), self.most // 2))
+        new = set().union(*words).difference(self.known)
         if new:
             self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        for own in words:
+            yield b"".join(map(self.known.__getitem__, own))
 
 
 def pieces(docs: DataFrame, tokenizer: str, how: Packing = Packing()) -> DataFrame:
@@ -100,16 +107,17 @@ def pieces(docs: DataFrame, tokenizer: str, how: Packing = Packing()) -> DataFra
     is the path of a tokenizer definition, which is sent to the tasks. Null texts
     are empty; every document has at least its end token."""
     with open(tokenizer, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+        kept = docs.sparkSession.sparkContext.broadcast({"definition": f.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition.value)
+        # A worker process keeps its copy of the broadcast, and in it the words of earlier tasks.
+        words = kept.value.get("words") or kept.value.setdefault("words", WordTokenizer(kept.value["definition"]))
         last = np.array([how.end_id], "<u4").tobytes()
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = words.encode(text.as_py() or "") + last
-                n, doc = len(ids) // 4, doc.as_py()
+        for whole, lo, hi in ((b, *at) for b in batches for at in slices(b["text"], LEARNT_BYTES)):
+            batch, rows = whole.slice(lo, hi - lo), []
+            for doc, ids in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"].fill_null("").to_pylist()), strict=True):
+                ids += last
+                n = len(ids) // 4
                 for at in range(0, n, how.length):
                     part = ids[4 * at : 4 * (at + how.length)]
                     rows.append((doc, at, len(part) // 4, zlib.crc32(part), n))

@@ -218,9 +218,11 @@ def test_packing_round_trip(docs, texts, nothing):
 def test_word_tokenizer_equals_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
-        own = PK.WordTokenizer(f.read())
-    for text in ("İstanbul. ΑΣ, ß! it's.", "a\x1cb \x85c 中文。 éa, ́ . ,, Ⅷ, ª.", "<|endoftext|>x don't, a.b"):
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == own.encoder.encode(text, add_special_tokens=False).ids
+        own = PK.WordTokenizer(f.read(), most=12)
+    texts = ["İstanbul. ΑΣ, ß! it's.", "a\x1cb \x85c 中文。 éa, ́ . ,, Ⅷ, ª.", "", "<|endoftext|>x don't, a.b", "ΑΣ, plain words. plain, İ"]
+    for part in (texts, texts[:2], texts[::-1], texts):  # the store overflows in between
+        for text, ids in zip(part, own.encode(part), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == own.encoder.encode(text, add_special_tokens=False).ids
 
 
 def test_language_model_counts_and_gain(docs, texts, nothing):
