@@ -53,7 +53,7 @@ class WordTokenizer:
     suffix of word ends. Each distinct word is encoded once and kept. When the store holds
     more than ``most`` words, the later half goes: common words are met first."""
 
-    def __init__(self, definition: str, most: int = 1_200_000):
+    def __init__(self, definition: str, most: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
