@@ -16,7 +16,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.shipping import ship_with_tasks
 from ledgerscore.llm.numbering import numbered_within
-from ledgerscore.llm.words import slices
+from ledgerscore.llm.words import slices, words_of
 from ledgerscore.session import run_folder, written
 from ledgerscore.sources.tables import read_table
 
@@ -33,8 +32,6 @@ ship_with_tasks(__name__)
 
 #: Marks that end many words and are tokens of their own after a letter.
 MARKS = tuple(".,;:!?")
-#: Texts of about this many bytes learn their new words together.
-LEARNT_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -48,58 +45,84 @@ class Packing:
 
 
 class WordTokenizer:
-    """Token ids of texts, as bytes of 32-bit numbers, for BPE tokenizers that split at
-    white space and between letters and marks, and end each part's last token with the
-    suffix of word ends. Each distinct word is encoded once and kept. When the store holds
-    more than ``most`` words, the later half goes: common words are met first."""
+    """Token ids of texts for BPE tokenizers that ignore case, split at white space and
+    between letters and marks, and end each part's last token with the suffix of word ends.
 
-    def __init__(self, definition: str, most: int = 800_000):
+    Each distinct word is encoded once. Known words are numbers in sorted arrays (their
+    hashes, and where their ids stand), so a text is looked up at once and a million words
+    take some 40 MB. When there are more than ``most``, the less used half goes."""
+
+    def __init__(self, definition: str, most: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.encoder, self.known, self.most = Tokenizer.from_str(definition), {}, most
+        self.encoder, self.most = Tokenizer.from_str(definition), most
         suffix = json.loads(definition)["model"]["end_of_word_suffix"]
         vocabulary = self.encoder.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode words that are not known. Words of letters are encoded as one text and
-        told apart by the word ends; all others one by one."""
-        letters = {w for w in words if w.isalpha()}
-        others = words - letters
-        marked = [w for w in others if w[-1] in MARKS and w[:-1].isalpha()]
-        others.difference_update(marked)
-        letters.update(w[:-1] for w in marked)
-        letters = letters.difference(self.known)
-        if not "".join(letters).lower().isalpha():  # a few letters gain a mark in lower case
-            split = {w for w in letters if not w.lower().isalpha()}
-            letters -= split
-            others |= split
-        if letters:
-            encoded = self.encoder.encode_batch_fast([" ".join(letters)], add_special_tokens=False)
-            ids = np.array(encoded[0].ids, "<u4")
-            held, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-            self.known.update(zip(letters, (held[i:j] for i, j in zip([0, *ends], ends)), strict=True))
-        others.update({w[-1] for w in marked}.difference(self.known))
-        if others:
-            alone = list(others)
-            for w, e in zip(alone, self.encoder.encode_batch_fast(alone, add_special_tokens=False), strict=True):
-                self.known[w] = np.array(e.ids, "<u4").tobytes()
-        known = self.known
-        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in marked])
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text. New words of all texts are learnt together."""
-        # str.split also splits at four control characters that are no white space here.
-        words = [t.split(" ") if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-        if len(self.known) > self.most:
-            self.known = dict(islice(self.known.items(), self.most // 2))
-        new = set().union(*words).difference(self.known)
-        if new:
-            self._learn(new)
-        for own in words:
-            yield b"".join(map(self.known.__getitem__, own))
+        self._store(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4"))
+
+    def _store(self, hashes: np.ndarray, uses: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Keep words, in any order, with their ids one after another."""
+        order = np.argsort(hashes)
+        self.ids = ids[_ranges((np.cumsum(sizes) - sizes)[order], sizes[order])]
+        self.hashes, self.uses, self.sizes = hashes[order], uses[order], sizes[order]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An order of the words, and their numbers of ids and ids in that order. Words of
+        letters, with or without a mark, are encoded as one text and told apart by the word
+        ends; all others one by one."""
+        marked = [w[-1] in MARKS and w[:-1].isalpha() for w in words]
+        plain = [m or w.isalpha() for w, m in zip(words, marked, strict=True)]
+        if not "".join([w.rstrip(".,;:!?") for w, p in zip(words, plain, strict=True) if p] or ["a"]).lower().isalpha():
+            # A few letters gain a mark in lower case.
+            plain = [p and w.rstrip(".,;:!?").lower().isalpha() for w, p in zip(words, plain, strict=True)]
+        together, alone = np.flatnonzero(plain), np.flatnonzero(~np.array(plain, bool))
+        parts = [words[i][:-1] + " " + words[i][-1] if marked[i] else words[i] for i in together]
+        joined = self.encoder.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids
+        ids = np.array(joined, "<u4")
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        last = np.cumsum(1 + np.array(marked, np.int64)[together])
+        if len(ends) != (last[-1] if len(last) else 0):
+            raise ValueError("this tokenizer does not split texts into words of letters and marks")
+        sizes = np.diff(ends[last - 1], prepend=0)
+        single = [e.ids for e in self.encoder.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)]
+        return (
+            np.concatenate([together, alone]), np.concatenate([sizes, np.array([len(x) for x in single], np.int64)]),
+            np.concatenate([ids, np.array([i for x in single for i in x], "<u4")]),
+        )
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and where each text's begin (and the
+        last one's end)."""
+        found = words_of(texts)
+        distinct, first, at, n = np.unique(found.hashes, return_index=True, return_inverse=True, return_counts=True)
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
+            if len(self.hashes) + len(new) > self.most:
+                kept = np.argsort(-self.uses, kind="stable")[: self.most // 2]
+                kept = np.union1d(kept, np.flatnonzero(np.isin(self.hashes, distinct, assume_unique=True)))
+                self._store(self.hashes[kept], self.uses[kept], self.sizes[kept], self.ids[_ranges(self.starts[kept], self.sizes[kept])])
+            raw = found.data.tobytes()
+            places = zip(found.start[first[new]].tolist(), found.end[first[new]].tolist(), strict=True)
+            order, sizes, ids = self._encoded([raw[lo:hi].decode() for lo, hi in places])
+            join = np.concatenate
+            self._store(
+                join([self.hashes, distinct[new][order]]), join([self.uses, np.zeros(len(new), np.int64)]),
+                join([self.sizes, sizes]), join([self.ids, ids]),
+            )
+        place = np.searchsorted(self.hashes, distinct)
+        self.uses[place] += n
+        sizes = self.sizes[place][at]
+        bounds = np.concatenate(([0], np.cumsum(sizes)))[found.bounds]
+        return self.ids[_ranges(self.starts[place][at], sizes)], bounds
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of every range, one after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def pieces(docs: DataFrame, tokenizer: str, how: Packing = Packing()) -> DataFrame:
@@ -112,15 +135,15 @@ def pieces(docs: DataFrame, tokenizer: str, how: Packing = Packing()) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process keeps its copy of the broadcast, and in it the words of earlier tasks.
         words = kept.value.get("words") or kept.value.setdefault("words", WordTokenizer(kept.value["definition"]))
-        last = np.array([how.end_id], "<u4").tobytes()
-        for whole, lo, hi in ((b, *at) for b in batches for at in slices(b["text"], LEARNT_BYTES)):
+        for whole, lo, hi in ((b, *at) for b in batches for at in slices(b["text"])):
             batch, rows = whole.slice(lo, hi - lo), []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"].fill_null("").to_pylist()), strict=True):
-                ids += last
-                n = len(ids) // 4
-                for at in range(0, n, how.length):
-                    part = ids[4 * at : 4 * (at + how.length)]
-                    rows.append((doc, at, len(part) // 4, zlib.crc32(part), n))
+            ids, bounds = words.encode(batch["text"])
+            held = memoryview(np.insert(ids, bounds[1:], how.end_id).tobytes())
+            bounds = (bounds + np.arange(len(bounds))).tolist()
+            for doc, start, end in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
+                for at in range(start, end, how.length):
+                    to = min(end, at + how.length)
+                    rows.append((doc, at - start, to - at, zlib.crc32(held[4 * at : 4 * to]), end - start))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 

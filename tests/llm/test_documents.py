@@ -220,9 +220,10 @@ def test_word_tokenizer_equals_whole_texts():
     with open(path, encoding="utf-8") as f:
         own = PK.WordTokenizer(f.read(), most=12)
     texts = ["İstanbul. ΑΣ, ß! it's.", "a\x1cb \x85c 中文。 éa, ́ . ,, Ⅷ, ª.", "", "<|endoftext|>x don't, a.b", "ΑΣ, plain words. plain, İ"]
-    for part in (texts, texts[:2], texts[::-1], texts):  # the store overflows in between
-        for text, ids in zip(part, own.encode(part), strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == own.encoder.encode(text, add_special_tokens=False).ids
+    for part in (texts, texts[:2], texts[::-1], texts, [], [None]):  # words are forgotten in between
+        ids, bounds = own.encode(pa.array(part, pa.string()))
+        for text, lo, hi in zip(part, bounds, bounds[1:]):
+            assert ids[lo:hi].tolist() == own.encoder.encode(text or "", add_special_tokens=False).ids
 
 
 def test_language_model_counts_and_gain(docs, texts, nothing):
