@@ -32,6 +32,8 @@ ship_with_tasks(__name__)
 
 #: Marks that end many words and are tokens of their own after a letter.
 MARKS = tuple(".,;:!?")
+#: Words that are encoded at once.
+ENCODED_WORDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -81,14 +83,16 @@ class WordTokenizer:
             plain = [p and w.rstrip(".,;:!?").lower().isalpha() for w, p in zip(words, plain, strict=True)]
         together, alone = np.flatnonzero(plain), np.flatnonzero(~np.array(plain, bool))
         parts = [words[i][:-1] + " " + words[i][-1] if marked[i] else words[i] for i in together]
-        joined = self.encoder.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids
-        ids = np.array(joined, "<u4")
+        encode = lambda batch: self.encoder.encode_batch_fast(batch, add_special_tokens=False)
+        # The encoder keeps much more than ids of what it has in hand.
+        texts = (" ".join(parts[i : i + ENCODED_WORDS]) for i in range(0, len(parts), ENCODED_WORDS))
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(encode([t])[0].ids, "<u4") for t in texts)])
         ends = np.flatnonzero(self.ends[ids]) + 1
         last = np.cumsum(1 + np.array(marked, np.int64)[together])
         if len(ends) != (last[-1] if len(last) else 0):
             raise ValueError("this tokenizer does not split texts into words of letters and marks")
         sizes = np.diff(ends[last - 1], prepend=0)
-        single = [e.ids for e in self.encoder.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)]
+        single = [e.ids for i in range(0, len(alone), ENCODED_WORDS) for e in encode([words[k] for k in alone[i : i + ENCODED_WORDS]])]
         return (
             np.concatenate([together, alone]), np.concatenate([sizes, np.array([len(x) for x in single], np.int64)]),
             np.concatenate([ids, np.array([i for x in single for i in x], "<u4")]),
