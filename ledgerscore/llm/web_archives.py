@@ -41,7 +41,7 @@ def _base32(hexadecimal: pa.Array) -> pa.Array:
 
 def _chunks(text: Column, chars: int) -> Column:
     """The text in pieces of at most ``chars`` characters; an empty text is one."""
-    parts = F.split(text, r"(?<=WARC)(?=/1\.1)")
+    parts = F.when(text.contains("WARC/1.1"), F.split(text, r"(?<=WARC)(?=/1\.1)")).otherwise(F.array(text))
     pieces = F.flatten(F.transform(parts, lambda p: F.regexp_extract_all(p, F.lit(f"(?s).{{1,{chars}}}"), F.lit(0))))
     return F.when(F.size(pieces) > 0, pieces).otherwise(F.array(F.lit("")))
 
