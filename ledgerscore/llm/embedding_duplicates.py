@@ -1,14 +1,17 @@
 """Near-duplicate embeddings by random-hyperplane sign hashing, with every link
 confirmed by its exact cosine.
 
-A table hashes a vector to the signs of its projections on random hyperplanes;
-vectors that share a hash in any table are compared in double precision. The number
-of hyperplanes grows with the logarithm of the number of vectors, so buckets keep
-their size, and the number of tables follows from the recall asked for.
+A vector's sketch holds the signs of its projections on 512 random hyperplanes. A
+table hashes it to some of these signs; vectors that share a hash in any table meet.
+The number of signs in a hash grows with the logarithm of the number of vectors, so
+buckets keep their size, and the number of tables follows from the recall asked for.
+
+Only sketches are dealt to the tables. Where two of them differ in so few signs that
+the vectors may be near, the vectors are fetched and compared in double precision.
 
 Equal vectors count as one with a weight. Buckets are cut into tiles and compared
 tile by tile, so no task holds a whole bucket; a pair that meets in several tables
-is counted in the first of them. A tile pair returns link counts and a spanning
+is compared in the first of them. A tile pair returns link counts and a spanning
 forest of its links, never all pairs.
 """
 
@@ -31,6 +34,10 @@ from ledgerscore.sources.tables import read_table
 ship_with_tasks(__name__)
 
 
+SIGNS = 512
+MEETING = ["dims", "bucket_table", "bucket", "tile_a", "tile_b"]
+
+
 @dataclass(frozen=True)
 class SignHashing:
     """Least cosine of a link, the share of links at that cosine that may be
@@ -38,7 +45,7 @@ class SignHashing:
 
     cosine: float = 0.9
     missed: float = 0.001
-    bucket: int = 32
+    bucket: int = 256
     tile: int = 1024
     seed: int = 7
 
@@ -46,20 +53,31 @@ class SignHashing:
         return max(4, min(30, math.ceil(math.log2(max(2, vectors) / self.bucket))))
 
     def tables(self, vectors: int) -> int:
-        agree = (1 - math.acos(self.cosine) / math.pi) ** self.planes(vectors)
-        return math.ceil(math.log(self.missed) / math.log(1 - agree))
+        """The fewest tables that miss no more than the allowed share, over all numbers
+        of signs in which two sketches at the least cosine may differ."""
+        differ, turn = np.arange(SIGNS + 1), math.acos(self.cosine) / math.pi
+        ways = np.array([math.lgamma(SIGNS + 1) - math.lgamma(d + 1) - math.lgamma(SIGNS - d + 1) for d in differ])
+        chance = np.exp(ways + differ * math.log(turn) + (SIGNS - differ) * math.log(1 - turn))
+        apart = 1 - np.prod([np.maximum(SIGNS - differ - k, 0) / (SIGNS - k) for k in range(self.planes(vectors))], axis=0)
+        tables = 1
+        while chance @ apart**tables > self.missed:
+            tables += 1
+        return tables
 
+    def most_different(self) -> int:
+        """Signs in which sketches of linked vectors differ at most: five standard
+        deviations above the mean at the least cosine."""
+        turn = math.acos(self.cosine) / math.pi
+        return math.ceil(SIGNS * turn + 5 * math.sqrt(SIGNS * turn * (1 - turn)))
 
-def _matrix(column: pa.Array, dims: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, dims)
+    def positions(self, vectors: int) -> np.ndarray:
+        """The signs that make up the hash of each table."""
+        rng = np.random.default_rng(self.seed)
+        return np.array([rng.permutation(SIGNS)[: self.planes(vectors)] for _ in range(self.tables(vectors))])
 
 
-def _hashes(x: np.ndarray, how: SignHashing, tables: int, planes: int) -> np.ndarray:
-    """The bucket of each vector in each table."""
-    rng = np.random.default_rng(how.seed)
-    normals = rng.standard_normal((tables * planes, x.shape[1]))  # the same for fewer tables
-    signs = (x @ normals.T > 0).reshape(len(x), tables, planes)
-    return signs @ (1 << np.arange(planes, dtype=np.int64))
+def _matrix(column: pa.Array, kind: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)
 
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,25 +92,86 @@ def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(out, pa.binary())], names=["vec_id", "unit"])
 
 
-def _compare(how: SignHashing, tables: int, planes: int, dims: int):
+def _sketches(how: SignHashing):
+    """Add the sketch of each unit vector, as bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            units = batch["unit"].to_pylist()
+            sketches = np.empty(len(units), object)
+            sizes = np.array([len(u) // 8 for u in units])
+            for dims in np.unique(sizes):
+                if dims not in normals:
+                    normals = {dims: np.random.default_rng(how.seed).standard_normal((dims, SIGNS))}
+                rows = np.flatnonzero(sizes == dims)
+                x = np.frombuffer(b"".join(units[r] for r in rows), np.float64).reshape(-1, dims)
+                sketches[rows] = [signs.tobytes() for signs in np.packbits(x @ normals[dims] > 0, axis=1)]
+            columns = [batch["node"], batch["weight"], batch["unit"], pa.array(sizes, pa.int32()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "weight", "unit", "dims", "sketch"])
+
+    return run
+
+
+def _tiles(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Row numbers of the two tiles that meet, and whether they are one tile."""
+    first, second = rows["tile_a"][0].as_py(), rows["tile_b"][0].as_py()
+    side = rows["tile"].to_numpy() == first
+    a = np.flatnonzero(side)
+    return (a, a, True) if first == second else (a, np.flatnonzero(~side), False)
+
+
+def _first_meetings(near: np.ndarray, a: np.ndarray, b: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """Clear the pairs of sketches that agree in the signs of an earlier table."""
+    for start in range(0, len(a), 64):
+        i, j = np.nonzero(near[start : start + 64])
+        i += start
+        differ = a[i] ^ b[j]
+        for mask in masks:
+            if not len(i):
+                break
+            new = (differ & mask).any(axis=1)
+            near[i[~new], j[~new]] = False
+            i, j, differ = i[new], j[new], differ[new]
+    return near
+
+
+def _candidates(how: SignHashing, masks: np.ndarray):
+    """The members of two tiles that have a near sketch in the other tile, in a pair
+    that meets here first."""
+    limit = how.most_different()
+
+    def run(rows: pa.Table) -> pa.Table:
+        a, b, same = _tiles(rows)
+        x = _matrix(rows["sketch"], np.uint64, SIGNS // 64)
+        differ = np.zeros((len(a), len(b)), np.uint16)
+        for word in x.T:
+            differ += np.bitwise_count(word[a][:, None] ^ word[b][None, :])
+        near = differ <= limit
+        if same:
+            np.fill_diagonal(near, False)
+        near = _first_meetings(near, x[a], x[b], masks[: rows["bucket_table"][0].as_py()])
+        found = np.union1d(a[near.any(axis=1)], b[near.any(axis=0)])
+        return rows.select([*MEETING, "tile", "node", "vector"]).take(pa.array(found, pa.int64()))
+
+    return run
+
+
+def _compare(how: SignHashing, masks: np.ndarray):
     """Links between the two tiles of a group (or inside one): rows ``u, v, links``
     with the link count of ``u``, or a link ``u, v`` of the spanning forest."""
 
     def run(rows: pa.Table) -> pa.Table:
-        table, same = rows["bucket_table"][0].as_py(), rows["tile_a"][0].as_py() == rows["tile_b"][0].as_py()
+        a, b, same = _tiles(rows)
         ids, weight = rows["node"].to_numpy(), rows["weight"].to_numpy()
-        x = _matrix(rows["unit"].combine_chunks(), dims)
-        keys = _hashes(x, how, table, planes) if table else np.zeros((len(x), 0), np.int64)
-        side = rows["tile"].to_numpy() == rows["tile_a"].to_numpy()
-        a = np.flatnonzero(side)
-        b = a if same else np.flatnonzero(~side)
+        x = _matrix(rows["unit"], np.float64, rows["dims"][0].as_py())
+        sketch = _matrix(rows["sketch"], np.uint64, SIGNS // 64)
         counts = np.zeros(len(x), np.int64)
         links: list[tuple[int, int]] = []
         near = x[a] @ x[b].T >= how.cosine
-        for t in range(table):  # pairs that met in an earlier table are counted there
-            near &= keys[a, t][:, None] != keys[b, t][None, :]
         if same:
             np.fill_diagonal(near, False)
+        near = _first_meetings(near, sketch[a], sketch[b], masks[: rows["bucket_table"][0].as_py()])
         counts[a] += near @ weight[b]
         if not same:
             counts[b] += weight[a] @ near
@@ -132,23 +211,17 @@ def near_duplicate_vectors(vectors: DataFrame, how: SignHashing = SignHashing())
     vec_id reachable over links, ``kept`` marks that row. Vectors without a direction
     (null, empty, zero, or with a null or non-finite component) link with nothing, and
     vectors of different lengths never link. Rows without vec_id count as partners and
-    are kept only when nothing they link with has an id. Repeated rows are copies."""
+    are kept only when nothing they link with has an id. Repeated rows are copies;
+    different vectors under one vec_id share their links."""
     spark = vectors.sparkSession
     folder = run_folder(spark, "vectors")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     rows = written(rows.mapInArrow(_unit_vectors, "vec_id long, unit binary"), f"{folder}/units")
     nodes = rows.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight"))
-    nodes = written(nodes.where("node is not null"), f"{folder}/nodes")
-    lengths = [r[0] for r in nodes.select(F.octet_length("unit")).distinct().collect()]
-    found = None
-    for length in sorted(lengths):
-        part = nodes.where(F.octet_length("unit") == length)
-        links = _links(part, length // 8, part.count(), how)
-        found = links if found is None else found.unionByName(links)
-    if found is None:
-        component, n = F.col("vec_id"), F.lit(0).cast("long")
-        return rows.select("vec_id", n.alias("n_links"), component.alias("component_id"), F.lit(True).alias("kept"))
-    found = written(found, f"{folder}/links")
+    nodes = nodes.where("node is not null").select("node", "weight", "unit")
+    nodes = nodes.mapInArrow(_sketches(how), "node long, weight long, unit binary, dims int, sketch binary")
+    nodes = written(nodes.withColumn("vector", F.xxhash64("unit")), f"{folder}/nodes")
+    found = written(_links(nodes, how, folder), f"{folder}/links")
     roots = component_roots(found.where("v is not null").select("u", "v"))
     counts = found.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
     placed = nodes.join(roots, "node", "left").join(counts, "node", "left").select(
@@ -161,26 +234,35 @@ def near_duplicate_vectors(vectors: DataFrame, how: SignHashing = SignHashing())
     )
 
 
-def _links(nodes: DataFrame, dims: int, count: int, how: SignHashing) -> DataFrame:
-    tables, planes = how.tables(count), how.planes(count)
+def _links(nodes: DataFrame, how: SignHashing, folder: str) -> DataFrame:
+    """Link counts and spanning links of every pair of tiles that meets."""
+    positions = how.positions(nodes.count())
+    signs = np.zeros((len(positions), SIGNS), bool)
+    np.put_along_axis(signs, positions, True, axis=1)
+    masks = np.packbits(signs, axis=1).view(np.uint64)
 
     @F.arrow_udf("array<long>")
-    def buckets(units: pa.Array) -> pa.Array:
-        keys = _hashes(_matrix(units, dims), how, tables, planes)
-        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, tables, dtype=np.int32), keys.ravel())
-
-    members = nodes.select("node", "weight", "unit", F.posexplode(buckets("unit")).alias("bucket_table", "bucket"))
-    sizes = members.groupBy("bucket_table", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    tiles = F.ceil(F.col("n") / how.tile).cast("int")
-    tiled = members.join(sizes, ["bucket_table", "bucket"]).withColumn("tiles", tiles)
+    def buckets(sketches: pa.Array) -> pa.Array:
+        signs = np.unpackbits(_matrix(sketches, np.uint8, SIGNS // 8), axis=1)
+        powers = 1 << np.arange(positions.shape[1], dtype=np.int64)
+        keys = np.stack([signs[:, of_table] @ powers for of_table in positions], axis=1)
+        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(positions), dtype=np.int32), keys.ravel())
+
+    bucket = ["dims", "bucket_table", "bucket"]
+    members = nodes.select("node", "vector", "dims", "sketch", F.posexplode(buckets("sketch")).alias("bucket_table", "bucket"))
+    # Few buckets need more than one tile. Their sizes are a table, so Spark knows how large it is.
+    large = members.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / how.tile).cast("int").alias("tiles")).where("tiles > 1")
+    tiled = members.join(written(large, f"{folder}/large"), bucket, "left").fillna(1, ["tiles"])
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     # A tile meets every tile of its bucket, itself included, once.
-    pairs = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("with")
-    pairs = tiled.select("node", "weight", "unit", "bucket_table", "bucket", "tile", pairs).select(
+    met = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("with")
+    met = tiled.select("node", "vector", "sketch", *bucket, "tile", met).select(
         "*", F.least("tile", "with").alias("tile_a"), F.greatest("tile", "with").alias("tile_b")
     )
-    grouped = pairs.groupBy("bucket_table", "bucket", "tile_a", "tile_b")
-    return grouped.applyInArrow(_compare(how, tables, planes, dims), "u long, v long, links long")
+    keys = "dims int, bucket_table int, bucket long, tile_a int, tile_b int"
+    near = met.repartition(*MEETING).groupBy(*MEETING).applyInArrow(_candidates(how, masks), f"{keys}, tile int, node long, vector long")
+    near = written(near, f"{folder}/candidates").join(nodes.drop("dims"), ["node", "vector"])
+    return near.repartition(*MEETING).groupBy(*MEETING).applyInArrow(_compare(how, masks), "u long, v long, links long")
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

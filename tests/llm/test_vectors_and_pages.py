@@ -37,6 +37,29 @@ def test_links_match_all_cosines(spark, tile):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_links_at_the_least_cosine_are_found(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((3000, 48))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    side = rng.standard_normal(x.shape)
+    side -= (side * x).sum(axis=1)[:, None] * x
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    cosine = np.where(np.arange(len(x)) % 2 == 0, 0.9001, 0.8999)[:, None]
+    y = cosine * x + np.sqrt(1 - cosine**2) * side
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, y]))]
+    rows += [(10_000 + i, [*v, 0.0]) for i, v in enumerate(x[:50].tolist())]  # other lengths never link
+    got = {r.vec_id: r for r in ED.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    linked = np.array([got[i + len(x)].component_id == i for i in range(len(x))])
+    assert linked[::2].mean() > 0.99 and not linked[1::2].any()
+    assert all(got[10_000 + i].n_links == 0 for i in range(50))
+
+
+def test_vectors_under_one_id_share_their_links(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0]), (4, [-1.0, -1.0])]
+    got = ED.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 2, 1), (1, 2, 1), (2, 1, 1), (3, 1, 1), (4, 0, 4)]
+
+
 def test_no_vectors(spark):
     assert ED.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
