@@ -9,6 +9,7 @@ from ledgerscore.functions import payload as P
 from ledgerscore.operators import validation as V
 from ledgerscore.plans import clustering_jobs as CJ
 from ledgerscore.plans.landing_jobs import upsert_documents
+from ledgerscore.sources.bucketed import BucketedTable
 from ledgerscore.sources.scores import write_scores_csv
 from ledgerscore.streaming import ledger_stream as LS
 
@@ -24,6 +25,23 @@ def test_upsert_takes_documents_added_to_the_seed(spark, tmp_path):
         assert sorted((r.doc_id, r.v) for r in later.collect()) == [(1, "new"), (2, "b"), (3, "c")]
 
 
+def test_an_update_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(list(r), "doc_id long, updatedAt long, v string")
+    path = str(tmp_path / "documents")
+    upsert_documents(spark, path, rows(), rows(*[(i, 1, "old") for i in range(400)], (None, 1, "old")), rows_per_bucket=20)
+    before = BucketedTable(spark, path, "doc_id")
+    assert before.buckets == 21 and before.superseded() == []
+    updates = rows((7, 3, "new"), (7, 2, "late"), (8, 1, "same"), (None, 2, "new"), (9, 0, "older"))
+    want = {i: "new" if i in (7, None) else "old" for i in [*range(400), None]}
+    for _ in range(2):
+        assert {r.doc_id: r.v for r in upsert_documents(spark, path, updates).collect()} == want
+        after = BucketedTable(spark, path, "doc_id")
+        assert 1 <= len(after.superseded()) <= 2 and after.updates == 2
+    assert upsert_documents(spark, path, rows((1000, 1, "added"))).count() == 402
+    with pytest.raises(ValueError):
+        upsert_documents(spark, str(tmp_path / "none"), updates)
+
+
 def test_repeated_hashes_count_distinct_wallets(spark):
     rows = [("h", "a", "x"), ("h", "a", "y"), ("h", "b", "x"), ("h", None, None), ("g", "a", "x"), (None, "a", "x")]
     got = V.repeated_tx_hashes(spark.createDataFrame(rows, "txHash string, userWallet string, action string")).collect()
