@@ -64,8 +64,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [words_of(batch["text"].slice(lo, hi - lo)) for lo, hi in slices(batch["text"], 30_000_000)]
-            for found in parts:
+            for lo, hi in slices(batch["text"], 6_000_000):
+                found = words_of(batch["text"].slice(lo, hi - lo))
                 word, first, n = np.unique(found.hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(word.view(np.int64)), pa.array(_endings(found)[first]), pa.array(n)], names=["word", "ending", "n"]
@@ -207,6 +207,13 @@ def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(kind)
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Encoded texts in smaller batches, which bounds memory."""
+    for batch in batches:
+        for lo, hi in slices(batch["codes"]):
+            yield batch.slice(lo, hi - lo)
+
+
 def _neighbour_classes(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class of each code and of the one before it."""
     own = np.where(codes >= 0, kinds[np.maximum(codes, 0)], -codes)
@@ -221,7 +228,7 @@ def _neighbour_counts(encoded: DataFrame, kinds: np.ndarray, classes: int) -> tu
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = sent.value
         total, pairs = np.zeros(len(kinds) * width, np.int64), np.zeros((2, classes**2), np.int64)
-        for batch in batches:
+        for batch in _cut(batches):
             codes = _unpacked(batch["codes"], np.int32)
             own, before = _neighbour_classes(codes, kinds)
             at = np.flatnonzero(codes > 0)
@@ -294,7 +301,7 @@ def _other_classes(encoded: DataFrame, kinds: np.ndarray, between: np.ndarray) -
     by_pair = np.repeat(by_pair.reshape(classes**2, classes), 2, axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _cut(batches):
             codes, others = _unpacked(batch["codes"], np.int32), _unpacked(batch["others"], np.int64)
             own, before = _neighbour_classes(codes, sent.value)
             at = np.flatnonzero(codes < 0)
