@@ -75,6 +75,8 @@ def score_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = job_dir(spark, tables_dir, "score_model")
     if current_version(spark, model_path) is None:
         save_score_model(spark, fit_score_model(features_of(spark, tables_dir)), model_path)
+    # Scores of different models do not compare, so each model has a score table of its own.
+    table_path = job_dir(spark, tables_dir, f"wallet_scores/model-{current_version(spark, model_path)}")
     before = latest_versions(read_table(spark, tables_dir, LEDGER_TABLE).select(*LEDGER_INPUTS))
     updates = read_table(spark, tables_dir, LEDGER_UPDATES_TABLE).select(*LEDGER_INPUTS)
-    return refresh_scores(load_score_model(spark, model_path), before, updates, job_dir(spark, tables_dir, "wallet_scores"))
+    return refresh_scores(load_score_model(spark, model_path), before, updates, table_path)

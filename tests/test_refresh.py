@@ -8,6 +8,7 @@ from ledgerscore.plans import model_jobs as MJ
 from ledgerscore.plans import refresh_jobs as RJ
 from ledgerscore.session import job_dir
 from ledgerscore.sources.bucketed import BucketedTable
+from ledgerscore.sources.tables import current_version
 
 
 def test_changed_wallets(spark):
@@ -26,7 +27,7 @@ def test_refreshed_scores_equal_a_scoring_of_all_wallets(spark, sf001):
     report = {r.userWallet: r for r in RJ.score_refresh(spark, sf001).collect()}
     assert report and all(r.credit_score == want.get(w) for w, r in report.items())
     assert any(r.previous_score != r.credit_score for r in report.values())
-    path = job_dir(spark, sf001, "wallet_scores")
+    path = job_dir(spark, sf001, f"wallet_scores/model-{current_version(spark, job_dir(spark, sf001, 'score_model'))}")
     table = BucketedTable(spark, path, "userWallet")
     scores = {r.userWallet: r.credit_score for r in table.read().where(F.col("credit_score").isNotNull()).collect()}
     assert scores == want
