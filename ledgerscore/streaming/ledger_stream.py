@@ -118,18 +118,16 @@ def maintain_wallet_features(
     as_of: str = config.DEFAULT_AS_OF,
     columns: Sequence[str] | None = None,
     source_format: str = "parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     after_batch: Callable[[SparkSession, DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start keeping the feature table at ``table_dir`` current with the raw
-    documents arriving in ``source_dir`` (availableNow trigger)."""
-    docs = (
-        spark.readStream.format(source_format)
-        .schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(source_dir)
-    )
-    state = FT.wallet_state(normalize_ledger(docs))
+    documents arriving in ``source_dir`` (availableNow trigger). With ``files_per_batch=None``
+    all files that wait there make one micro-batch."""
+    arriving = spark.readStream.format(source_format).schema(schema)
+    if files_per_batch is not None:
+        arriving = arriving.option("maxFilesPerTrigger", files_per_batch)
+    state = FT.wallet_state(normalize_ledger(arriving.load(source_dir)))
     return (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
