@@ -82,7 +82,8 @@ def merge_by_key(current: DataFrame | None, changed: DataFrame, key: Sequence[st
     """Rows of ``changed`` replace the rows of ``current`` with the same key."""
     if current is None:
         return changed
-    kept = current.join(changed.select(*key), list(key), "left_anti")
+    # Merged, not broadcast: the keys of a large batch would all pass through the Spark driver.
+    kept = current.join(changed.select(*key).hint("merge"), list(key), "left_anti")
     return kept.unionByName(changed.select(*current.columns))
 
 
@@ -100,9 +101,12 @@ def feature_batch_writer(
         changed = FT.finalize_features(batch, as_of)
         if columns:
             changed = changed.select(*columns)
+        # The merge reads the batch twice; its state is updated once.
+        changed = changed.persist()
         prev = _previous_version(spark, table_dir, batch_id)
         current = spark.read.parquet(f"{table_dir}/v={prev:08d}") if prev is not None else None
         T.write_next_version(merge_by_key(current, changed, [WALLET]), table_dir, batch_id)
+        changed.unpersist()
         if after is not None:
             after(spark, T.read_current(spark, table_dir), batch_id)
 

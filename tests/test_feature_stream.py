@@ -22,3 +22,11 @@ def test_all_waiting_files_make_one_update(spark, tmp_path):
     assert T.versions(spark, table) == [0, 1]
     got = {r["userWallet"]: (r["deposit_num_actions"], r["deposit_total_amount_usd"]) for r in T.read_current(spark, table).collect()}
     assert got == {"a": (10, 60.0), "b": (20, 120.0), "c": (10, 60.0)}
+
+
+def test_changed_keys_do_not_pass_through_the_spark_driver(spark):
+    current = spark.createDataFrame([("a", 1), ("b", 1)], "userWallet string, n int")
+    changed = spark.createDataFrame([("b", 2), ("c", 2)], "userWallet string, n int")
+    merged = LS.merge_by_key(current, changed, ["userWallet"])
+    assert sorted(map(tuple, merged.collect())) == [("a", 1), ("b", 2), ("c", 2)]
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
