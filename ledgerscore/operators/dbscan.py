@@ -48,6 +48,9 @@ ship_with_tasks(__name__)
 WALLET = "userWallet"
 # Distances round in the last digits: cells are this much smaller, rings this much wider.
 SLACK = 1e-9
+# Exact counts take so many tiles at once: each point is sent to every tile in reach, so
+# larger ones keep the shuffle small.
+COUNTED_TILES = 16
 
 
 @dataclass(frozen=True)
@@ -57,18 +60,29 @@ class DensityParams:
     tile_size: int = 2048
 
 
-def _within(xa: np.ndarray, xb: np.ndarray, radius: float, chunk_cells: int = 4_000_000) -> np.ndarray:
-    """Boolean matrix: Euclidean distance <= radius, summing squared
-    differences feature by feature (no cancellation-prone expansion)."""
+def _within(xa: np.ndarray, xb: np.ndarray, radius: float, chunk_cells: int = 250_000) -> np.ndarray:
+    """Boolean matrix: Euclidean distance <= radius. One matrix product gives all squared
+    distances up to rounding; pairs that rounding could decide are measured again by
+    summing squared differences feature by feature."""
     out = np.empty((xa.shape[0], xb.shape[0]), dtype=bool)
-    step = max(1, chunk_cells // max(1, xb.shape[0]))
-    for lo in range(0, xa.shape[0], step):
-        a = xa[lo : lo + step]
-        d2 = np.zeros((a.shape[0], xb.shape[0]))
-        for j in range(xa.shape[1]):
-            diff = a[:, j][:, None] - xb[:, j][None, :]
-            d2 += diff * diff
-        out[lo : lo + step] = np.sqrt(d2) <= radius
+    if not out.size:
+        return out
+    norms_a, norms_b = (xa * xa).sum(axis=1), (xb * xb).sum(axis=1)
+    doubt = 1e-14 * (xa.shape[1] + 8) * (norms_a.max() + norms_b.max() + radius * radius)
+    left = np.column_stack([xa, norms_a - radius * radius, np.ones(len(xa))])
+    right = np.ascontiguousarray(np.column_stack([-2 * xb, np.ones(len(xb)), norms_b]).T)
+    step = max(1, chunk_cells // len(xb))
+    for lo in range(0, len(xa), step):
+        over = left[lo : lo + step] @ right
+        near = out[lo : lo + step]
+        np.less_equal(over, 0, out=near)
+        unsure = np.flatnonzero(np.abs(over, out=over) <= doubt)
+        if len(unsure):
+            i, k = np.divmod(unsure, len(xb))
+            d2 = np.zeros(len(i))
+            for j in range(xa.shape[1]):
+                d2 += (xa[lo + i, j] - xb[k, j]) ** 2
+            near[i, k] = np.sqrt(d2) <= radius
     return out
 
 
@@ -111,12 +125,17 @@ def _meet(queries: DataFrame, data: DataFrame, dims: int, reach: float, tile_siz
     return both.groupBy(*rings, "asked", "held").applyInPandas(compare, schema)
 
 
-def _counting(dims: int, radius: float) -> Kernel:
+def _counting(dims: int, radius: float, slice_size: int = 1024) -> Kernel:
     """The weight within the radius of each query."""
 
     def kernel(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        near = _within(_vectors(asked, dims), _vectors(held, dims), radius)
-        return pd.DataFrame({"pid": asked["pid"], "partial": near @ held["weight"].to_numpy(dtype=np.int64)})
+        xa, xb, more = _vectors(asked, dims), _vectors(held, dims), held["weight"].to_numpy(dtype=np.float64) - 1
+        repeated = np.flatnonzero(more)
+        partial = np.zeros(len(asked), dtype=np.int64)
+        for lo in range(0, len(asked), slice_size):
+            near = _within(xa[lo : lo + slice_size], xb, radius)
+            partial[lo : lo + slice_size] = np.count_nonzero(near, axis=1) + (near[:, repeated] @ more[repeated]).astype(np.int64)
+        return pd.DataFrame({"pid": asked["pid"], "partial": partial})
 
     return kernel
 
@@ -273,7 +292,7 @@ def neighbour_counts(scaled: DataFrame, dims: int, params: DensityParams = Densi
     included. Exact counts for all wallets compare all points in reach; clustering does
     not need them."""
     points = checkpoint(weighted_points(scaled, dims))
-    counts = _meet(points, points, dims, params.radius, params.tile_size, _counting(dims, params.radius), "pid string, partial long")
+    counts = _meet(points, points, dims, params.radius, COUNTED_TILES * params.tile_size, _counting(dims, params.radius), "pid string, partial long")
     counts = counts.groupBy("pid").agg(F.sum("partial").alias("neighbours"))
     return scaled.join(points.join(counts, "pid").select(*_columns(dims), "neighbours"), _columns(dims)).select(WALLET, "neighbours")
 

@@ -3,7 +3,10 @@ build (made-up wallets)."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerscore.operators import dbscan as DB
@@ -136,3 +139,22 @@ def test_distance_work_follows_cells_not_points(spark, monkeypatch):
         DB.dbscan(frame(spark, x, [f"d{i:05d}" for i in range(n)]), 2, DensityParams(0.1, 5)).collect()
         work.append(compared.value - before)
     assert 0 < work[1] < 15 * work[0], work
+
+
+def test_distance_test_is_exact_at_the_radius():
+    x = np.random.default_rng(1).integers(0, 5, (400, 6)) * 0.1
+    exact = np.sqrt(sum((x[:, j][:, None] - x[:, j][None, :]) ** 2 for j in range(6))) <= 0.5
+    assert np.array_equal(DB._within(x, x, 0.5), exact)
+
+
+def test_counting_holds_no_matrix_of_all_pairs():
+    rows = 8192
+    x = np.random.default_rng(2).random((rows, 3))
+    points = pd.DataFrame({f"s{j}": x[:, j] for j in range(3)} | {"pid": "w", "weight": 1 + np.arange(rows) % 2})
+    tracemalloc.start()
+    got = DB._counting(3, 0.2)(points, points)["partial"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    near = np.sqrt(((x[:50, None] - x[None]) ** 2).sum(axis=2)) <= 0.2
+    assert got[:50].tolist() == (near @ points["weight"].to_numpy()).tolist()
+    assert peak < rows * rows
