@@ -98,7 +98,7 @@ def _seed_step(data: DataFrame, dims: int, chosen: list[np.ndarray], seeds: list
             }
         )
 
-    candidates = data.mapInPandas(kernel, "start int, key double, h long, vec array<double>")
+    candidates = data.drop(WALLET).mapInPandas(kernel, "start int, key double, h long, vec array<double>")
     rows = candidates.groupBy("start").agg(F.min(F.struct("key", "h", "vec")).alias("b")).collect()
     picked = {r["start"]: np.array(r["b"]["vec"]) for r in rows}
     return [
@@ -121,8 +121,7 @@ def _lloyd_statistics(data: DataFrame, dims: int, centres: list[np.ndarray]) ->
             idx = np.argmin(d2, axis=1)
             k = c.shape[0]
             counts = np.bincount(idx, minlength=k).astype(np.float64)
-            sums = np.zeros((k, dims))
-            np.add.at(sums, idx, x)
+            sums = np.column_stack([np.bincount(idx, weights=x[:, j], minlength=k) for j in range(dims)])
             cost = float(d2[np.arange(len(idx)), idx].sum())
             out[offsets[s] : offsets[s + 1]] = np.concatenate([counts, sums.ravel(), [cost]])
         return out

@@ -29,8 +29,8 @@ WALLET = "userWallet"
 
 
 # Wallets per fit partition: large enough that a small table is one task per
-# pass, small enough that a partition's batches stay well inside memory.
-ROWS_PER_PARTITION = 200_000
+# pass, small enough that a pass over a larger one keeps all cores busy.
+ROWS_PER_PARTITION = 20_000
 
 
 def fit_frame(scaled: DataFrame, dims: int) -> DataFrame:
@@ -58,11 +58,14 @@ def matrix(pdf: pd.DataFrame, dims: int) -> np.ndarray:
 def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """(n, m) squared Euclidean distances, summed feature by feature in order,
     the same arithmetic as the SQL expression used to label wallets."""
-    d2 = np.zeros((x.shape[0], centres.shape[0]))
+    # Laid out by centre, so that the long axis is contiguous.
+    d2 = np.zeros((centres.shape[0], x.shape[0]))
+    diff = np.empty_like(d2)
     for j in range(x.shape[1]):
-        diff = x[:, j][:, None] - centres[:, j][None, :]
-        d2 += diff * diff
-    return d2
+        np.subtract(x[:, j][None, :], centres[:, j][:, None], out=diff)
+        diff *= diff
+        d2 += diff
+    return d2.T
 
 
 def uniform(h: np.ndarray, salt: int) -> np.ndarray:
@@ -96,7 +99,8 @@ def summed_statistics(
                 total += fold(pdf)
         yield pd.DataFrame({"v": [total]})
 
-    vectors = [r["v"] for r in data.coalesce(FOLDED_PARTITIONS).mapInPandas(partials, "v array<double>").collect()]
+    numbers = data.drop(WALLET, "h")  # wallet names would only cost the tasks time
+    vectors = [r["v"] for r in numbers.coalesce(FOLDED_PARTITIONS).mapInPandas(partials, "v array<double>").collect()]
     total = np.array([math.fsum(column) for column in zip(*vectors)]) if vectors else np.zeros(size)
     if not np.isfinite(total).all():
         raise ValueError(f"statistics {np.flatnonzero(~np.isfinite(total)).tolist()} of {size} are not finite")

@@ -110,3 +110,12 @@ def test_statistics_that_are_not_finite_are_an_error(spark):
 
     with pytest.raises(ValueError, match="not finite"):
         summed_statistics(spark.range(3), lambda pdf: np.array([float("inf")]), 1)
+
+
+def test_a_larger_table_is_fitted_by_several_tasks(spark):
+    from ledgerscore.operators.moments import fit_frame
+
+    wallets = spark.range(100_000).selectExpr("cast(id as string) userWallet", "id / 100000 s0")
+    data = fit_frame(wallets, 1)
+    assert data.rdd.getNumPartitions() >= 5
+    data.unpersist()
