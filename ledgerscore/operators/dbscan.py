@@ -175,10 +175,10 @@ def _approaching(dims: int, radius: float) -> Kernel:
             gap2 += np.maximum(gap, 0) ** 2
         apart = asked["root"].to_numpy()[:, None] < held["root"].to_numpy()[None, :]
         i, k = np.nonzero(apart & (np.sqrt(gap2) <= radius * (1 + SLACK)))
-        a, b = asked.iloc[i], held.iloc[k]
+        a, b = ({c: df[c].to_numpy() for c in ("cell", "root", "tiles")} for df in (asked, held))
         return pd.DataFrame({
-            "cell_a": a["cell"].to_numpy(), "cell_b": b["cell"].to_numpy(), "u": a["root"].to_numpy(), "v": b["root"].to_numpy(),
-            "tiles_a": a["tiles"].to_numpy(), "tiles_b": b["tiles"].to_numpy(),
+            "cell_a": a["cell"][i], "cell_b": b["cell"][k], "u": a["root"][i], "v": b["root"][k],
+            "tiles_a": a["tiles"][i], "tiles_b": b["tiles"][k],
         })
 
     return kernel
