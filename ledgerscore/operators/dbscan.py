@@ -18,8 +18,10 @@ Plan (grid cells as in Gan and Tao, SIGMOD 2015):
    still apart, and whose boxes come within the radius, compare their points.
 4. Non-core points look for the lowest cluster number among core points in reach.
 
-So distance work grows with cells x points, not with points squared; on dense data
-the number of cells stops growing.
+Points first meet a fixed number of others, the anchors. Where points are dense that
+already finds ``min_points`` neighbours, and connects the cells; only points and cells
+that it leaves open meet all others in reach. So distance work grows with the points,
+not with their square, while few points lie apart.
 
 Whatever has to meet meets in ``_meet``: points are dealt into rings around two
 pivot points, only neighbouring rings are compared (triangle inequality), and
@@ -28,7 +30,7 @@ crowded rings are cut into hashed tiles, so each comparison is a bounded batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,6 +53,8 @@ SLACK = 1e-9
 # Exact counts take so many tiles at once: each point is sent to every tile in reach, so
 # larger ones keep the shuffle small.
 COUNTED_TILES = 16
+# Cells of a tile where pairs of cells are returned, not only links or counts.
+PAIRED_TILE = 512
 
 
 @dataclass(frozen=True)
@@ -125,6 +129,18 @@ def _meet(queries: DataFrame, data: DataFrame, dims: int, reach: float, tile_siz
     return both.groupBy(*rings, "asked", "held").applyInPandas(compare, schema)
 
 
+def _meet_anchors(queries: DataFrame, data: DataFrame, number: int, kernel: Kernel, schema: str) -> DataFrame:
+    """``kernel(queries, anchors)`` over batches of queries; the anchors are ``number``
+    rows of ``data``, the same for all batches."""
+    anchors = data.orderBy(F.xxhash64("pid"), "pid").limit(number).toPandas()
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield kernel(pdf, anchors)
+
+    return queries.mapInPandas(compare, schema)
+
+
 def _counting(dims: int, radius: float, slice_size: int = 1024) -> Kernel:
     """The weight within the radius of each query."""
 
@@ -165,7 +181,8 @@ def _linking(dims: int, radius: float) -> Kernel:
 
 
 def _approaching(dims: int, radius: float) -> Kernel:
-    """Pairs of cells in different groups whose boxes come within the radius."""
+    """Pairs of cells in different groups whose boxes come within the radius. Cells of the
+    ``main`` group only answer; of two others, the pair is found once."""
 
     def kernel(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         gap2 = np.zeros((len(asked), len(held)))
@@ -173,7 +190,9 @@ def _approaching(dims: int, radius: float) -> Kernel:
             low_a, high_a, low_b, high_b = (x[f"{p}{j}"].to_numpy(dtype=np.float64) for x in (asked, held) for p in ("lo", "hi"))
             gap = np.maximum(low_b[None, :] - high_a[:, None], low_a[:, None] - high_b[None, :])
             gap2 += np.maximum(gap, 0) ** 2
-        apart = asked["root"].to_numpy()[:, None] < held["root"].to_numpy()[None, :]
+        codes = pd.factorize(pd.concat([asked["root"], held["root"]]), sort=True)[0]
+        root_a, root_b = codes[: len(asked), None], codes[None, len(asked) :]
+        apart = (root_a < root_b) | held["main"].to_numpy(dtype=bool)[None, :]
         i, k = np.nonzero(apart & (np.sqrt(gap2) <= radius * (1 + SLACK)))
         a, b = ({c: df[c].to_numpy() for c in ("cell", "root", "tiles")} for df in (asked, held))
         return pd.DataFrame({
@@ -217,6 +236,16 @@ def grid_cell(dims: int, radius: float) -> Column:
     return F.expr("concat_ws(','," + ", ".join(f"floor({c} / {side!r}D)" for c in _columns(dims)) + ")")
 
 
+def _grouped(cells: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells with their group's ``root`` and whether it is the ``main`` group, the one
+    with most cells; and the cells outside it."""
+    roots = component_roots(links).withColumnRenamed("node", "pid")
+    placed = checkpoint(cells.join(roots, "pid", "left").withColumn("root", F.coalesce("root", "pid")))
+    largest = placed.groupBy("root").count().orderBy(F.desc("count"), "root").first()
+    placed = placed.withColumn("main", F.col("root") == F.lit(largest["root"] if largest else None))
+    return placed, placed.where(~F.col("main"))
+
+
 def _connected_cells(core: DataFrame, dims: int, params: DensityParams) -> DataFrame:
     """``cell, root`` of every cell with core points (``core``): the least core point of
     the cells that are connected with it."""
@@ -228,13 +257,22 @@ def _connected_cells(core: DataFrame, dims: int, params: DensityParams) -> DataF
         .select("cell", "one.*", "tiles", *_columns(dims, "lo"), *_columns(dims, "hi"))
     )
     ones = cells.select("pid", *cols)
-    roots = component_roots(_meet(ones, ones, dims, params.radius, params.tile_size, _linking(dims, params.radius), "u string, v string"))
-    placed = checkpoint(cells.join(roots.withColumnRenamed("node", "pid"), "pid", "left").withColumn("root", F.coalesce("root", "pid")))
+    linking, link = _linking(dims, params.radius), "u string, v string"
+    links = checkpoint(_meet_anchors(ones, ones, params.tile_size, linking, link))
+    placed, apart = _grouped(cells, links)
+    if cells.count() > params.tile_size and not apart.isEmpty():
+        # Links inside the largest group change nothing, so only the other cells look for more.
+        more = _meet(apart.select("pid", *cols), ones, dims, params.radius, params.tile_size, linking, link)
+        placed, apart = _grouped(cells, links.unionByName(more))
+    if apart.isEmpty():
+        return placed.select("cell", "root")
 
     # Points of two cells in reach of each other are at most this far from the cells' ones.
     reach = params.radius * 3
     schema = "cell_a string, cell_b string, u string, v string, tiles_a long, tiles_b long"
-    pairs = checkpoint(_meet(placed, placed, dims, reach, params.tile_size, _approaching(dims, params.radius), schema))
+    # A batch may return all its pairs, each with four names: smaller tiles bound that.
+    tile_size = min(params.tile_size, PAIRED_TILE)
+    pairs = checkpoint(_meet(apart, placed, dims, reach, tile_size, _approaching(dims, params.radius), schema))
     if pairs.isEmpty():
         return placed.select("cell", "root")
     tile = lambda tiles: F.pmod(F.xxhash64("pid"), F.col(tiles))
@@ -266,7 +304,10 @@ def density_cluster(scaled: DataFrame, dims: int, params: DensityParams = Densit
     points = checkpoint(weighted_points(scaled, dims).withColumn("cell", grid_cell(dims, params.radius)))
     light = points.groupBy("cell").agg(F.sum("weight").alias("weight")).where(F.col("weight") < params.min_points)
     open_points = points.join(light.select("cell"), "cell", "left_semi")
-    counts = _meet(open_points, points, *near, _counting(dims, params.radius), "pid string, partial long")
+    counting, count = _counting(dims, params.radius), "pid string, partial long"
+    few = F.col("partial") < params.min_points
+    lonely = checkpoint(_meet_anchors(open_points, points, params.tile_size, counting, count).where(few))
+    counts = _meet(open_points.join(lonely.select("pid"), "pid", "left_semi"), points, *near, counting, count)
     thin = counts.groupBy("pid").agg(F.sum("partial").alias("neighbours")).where(F.col("neighbours") < params.min_points)
     points = checkpoint(points.join(thin.select("pid", F.lit(True).alias("thin")), "pid", "left"))
 

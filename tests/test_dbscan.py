@@ -141,6 +141,35 @@ def test_distance_work_follows_cells_not_points(spark, monkeypatch):
     assert 0 < work[1] < 15 * work[0], work
 
 
+def test_distance_work_follows_points_where_cells_hold_one(spark, monkeypatch):
+    """Many dimensions leave most cells with one point; four times the points are still
+    far less than sixteen times the work."""
+    compared = spark.sparkContext.accumulator(0)
+    within = DB._within
+
+    def counted(xa, xb, radius):
+        compared.add(len(xa) * len(xb))
+        return within(xa, xb, radius)
+
+    monkeypatch.setattr(DB, "_within", counted)
+    work = []
+    for n in (1500, 6000):
+        x = np.random.default_rng(6).normal(0.5, 0.1, size=(n, 8))
+        before = compared.value
+        DB.dbscan(frame(spark, x, [f"e{i:05d}" for i in range(n)]), 8, DensityParams(0.5, 5, tile_size=256)).collect()
+        work.append(compared.value - before)
+    assert 0 < work[1] < 8 * work[0], work
+
+
+def test_groups_apart_are_compared_and_joined(spark):
+    # Two dense made-up bars whose cells' first points are out of reach of each other, and a small far group.
+    rng = np.random.default_rng(9)
+    x = np.vstack([rng.uniform((0, 0), (0.3, 0.02), (150, 2)), rng.uniform((0.34, 0), (0.6, 0.02), (90, 2)), rng.uniform(0.9, 0.92, (9, 2))])
+    wallets = [f"g{(11 * i) % 249:03d}" for i in range(len(x))]
+    want = brute_force(x, wallets, 0.05, 5)
+    assert run(spark, x, wallets, DensityParams(0.05, 5, tile_size=32)) == want
+
+
 def test_distance_test_is_exact_at_the_radius():
     x = np.random.default_rng(1).integers(0, 5, (400, 6)) * 0.1
     exact = np.sqrt(sum((x[:, j][:, None] - x[:, j][None, :]) ** 2 for j in range(6))) <= 0.5
