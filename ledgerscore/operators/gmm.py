@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from ledgerscore import config
 from ledgerscore.functions.shipping import ship_with_tasks
-from ledgerscore.operators.moments import fit_frame, matrix, squared_distances, summed_statistics
+from ledgerscore.operators.moments import blocks, fit_frame, matrix, squared_distances, summed_statistics
 from ledgerscore.operators.kmeans import distinct_vectors, fit_kmeans
 
 ship_with_tasks(__name__)
@@ -85,7 +85,9 @@ def _moments(data: DataFrame, dims: int, model: Mixture | None, labels_of=None,
     size = k + k * dims + k * dims * dims + 1
 
     def fold(pdf: pd.DataFrame) -> np.ndarray:
-        x = matrix(pdf, dims)
+        return sum(folded(x) for x in blocks(pdf, dims))
+
+    def folded(x: np.ndarray) -> np.ndarray:
         if model is None:
             resp = np.zeros((len(x), k))
             resp[np.arange(len(x)), labels_of(x)] = 1.0
@@ -128,12 +130,12 @@ def gaussian_mixture(
     reg_covar: float = 1e-6,
 ) -> MixtureResult:
     data = fit_frame(scaled, dims)
-    n = data.count()
+    n = scaled.count()
     if n == 0:
         data.unpersist()
         empty = Mixture(np.ones(1), np.zeros((1, dims)), np.eye(dims)[None, :, :])
         return MixtureResult(labels=_label(scaled, dims, empty), model=empty, iterations=0, converged=True, lower_bound=0.0)
-    k = max(1, min(k, distinct_vectors(data, dims)))
+    k = max(1, min(k, distinct_vectors(scaled, dims)))
     start = fit_kmeans(data, k, [seed], dims)[0]
     centres = np.array(start.centres)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore import config
 from ledgerscore.functions.shipping import ship_with_tasks
-from ledgerscore.operators.moments import fit_frame, matrix, squared_distances, summed_statistics, uniform
+from ledgerscore.operators.moments import blocks, fit_frame, squared_distances, summed_statistics, uniform
 
 ship_with_tasks(__name__)
 
@@ -75,8 +75,7 @@ def _seed_step(data: DataFrame, dims: int, chosen: list[np.ndarray], seeds: list
 
     def kernel(batches):
         best = {}
-        for pdf in batches:
-            x, h = matrix(pdf, dims), pdf["h"].to_numpy()
+        for x, h in ((x, np.frombuffer(h, np.int64)) for pdf in batches for x, h in zip(blocks(pdf, dims), pdf["h"])):
             for s, seed in enumerate(seeds):
                 u = uniform(h, seed * 1_000_003 + step)
                 if step == 0:
@@ -98,7 +97,7 @@ def _seed_step(data: DataFrame, dims: int, chosen: list[np.ndarray], seeds: list
             }
         )
 
-    candidates = data.drop(WALLET).mapInPandas(kernel, "start int, key double, h long, vec array<double>")
+    candidates = data.mapInPandas(kernel, "start int, key double, h long, vec array<double>")
     rows = candidates.groupBy("start").agg(F.min(F.struct("key", "h", "vec")).alias("b")).collect()
     picked = {r["start"]: np.array(r["b"]["vec"]) for r in rows}
     return [
@@ -107,31 +106,55 @@ def _seed_step(data: DataFrame, dims: int, chosen: list[np.ndarray], seeds: list
     ]
 
 
-def _lloyd_statistics(data: DataFrame, dims: int, centres: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, float]]:
-    """Per start: member counts, coordinate sums and cost of the assignment."""
-    ks = [c.shape[0] for c in centres]
-    sizes = [k + k * dims + 1 for k in ks]
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
+def assigned(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """(starts, n) index of the nearest centre of each start, ties to the lower index.
+
+    One matrix product gives all squared distances up to rounding, less the wallet's own
+    square; wallets for which rounding could decide are measured feature by feature."""
+    starts, k, dims = centres.shape
+    flat = centres.reshape(-1, dims)
+    squares = (flat * flat).sum(axis=1)
+    d2 = (-2 * flat) @ x.T
+    d2 += squares[:, None]
+    d2 = d2.reshape(starts, k, -1)
+    doubt = 1e-14 * (dims + 8) * (np.square(x).sum(axis=1).max() + squares.max())
+    out = np.empty((starts, len(x)), dtype=np.int64)
+    for s in range(starts):
+        least = d2[s].min(axis=0)
+        close = d2[s] <= least + doubt
+        out[s] = close.argmax(axis=0)
+        if np.count_nonzero(close) > len(x):
+            unsure = np.flatnonzero(np.count_nonzero(close, axis=0) > 1)
+            out[s, unsure] = np.argmin(squared_distances(x[unsure], centres[s]), axis=1)
+    return out
+
+
+def _lloyd_statistics(data: DataFrame, dims: int, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Member counts (starts, k) and coordinate sums (starts, k, dims) of the assignment."""
+    starts, k, _ = centres.shape
 
     def fold(pdf: pd.DataFrame) -> np.ndarray:
-        x = matrix(pdf, dims)
-        out = np.zeros(offsets[-1])
-        for s, c in enumerate(centres):
-            d2 = squared_distances(x, c)
-            idx = np.argmin(d2, axis=1)
-            k = c.shape[0]
-            counts = np.bincount(idx, minlength=k).astype(np.float64)
-            sums = np.column_stack([np.bincount(idx, weights=x[:, j], minlength=k) for j in range(dims)])
-            cost = float(d2[np.arange(len(idx)), idx].sum())
-            out[offsets[s] : offsets[s + 1]] = np.concatenate([counts, sums.ravel(), [cost]])
-        return out
-
-    flat = summed_statistics(data, fold, int(offsets[-1]))
-    result = []
-    for s, k in enumerate(ks):
-        part = flat[offsets[s] : offsets[s + 1]]
-        result.append((part[:k], part[k : k + k * dims].reshape(k, dims), float(part[-1])))
-    return result
+        out = np.zeros((dims + 1, starts * k))
+        for x in blocks(pdf, dims):
+            idx = assigned(x, centres)
+            for s in range(starts):
+                own = slice(s * k, (s + 1) * k)
+                out[0, own] += np.bincount(idx[s], minlength=k)
+                for j in range(dims):
+                    out[j + 1, own] += np.bincount(idx[s], weights=x[:, j], minlength=k)
+        return out.ravel()
+
+    flat = summed_statistics(data, fold, (dims + 1) * starts * k).reshape(dims + 1, starts, k)
+    return flat[0], np.moveaxis(flat[1:], 0, -1)
+
+
+def _costs(data: DataFrame, dims: int, centres: np.ndarray) -> list[float]:
+    """Per start: the sum of squared distances to the nearest centres."""
+
+    def fold(pdf: pd.DataFrame) -> np.ndarray:
+        return sum(np.array([squared_distances(x, c).min(axis=1).sum() for c in centres]) for x in blocks(pdf, dims))
+
+    return summed_statistics(data, fold, len(centres)).tolist()
 
 
 def distinct_vectors(data: DataFrame, dims: int) -> int:
@@ -154,13 +177,11 @@ def fit_kmeans(
     for step in range(k):
         centres = _seed_step(data, dims, centres, seeds, step)
     active = set(range(len(seeds)))
-    costs = [float("inf")] * len(seeds)
     iterations = [0] * len(seeds)
     while active:
         order = sorted(active)
-        stats = _lloyd_statistics(data, dims, [centres[s] for s in order])
-        for s, (counts, sums, cost) in zip(order, stats):
-            costs[s] = cost
+        stats = _lloyd_statistics(data, dims, np.stack([centres[s] for s in order]))
+        for s, counts, sums in zip(order, *stats):
             iterations[s] += 1
             means = centres[s].copy()
             filled = counts > 0
@@ -169,6 +190,7 @@ def fit_kmeans(
                 active.discard(s)
             else:
                 centres[s] = means
+    costs = _costs(data, dims, np.stack(centres))
     return [KMeansRun(i, centres[i].tolist(), costs[i], iterations[i]) for i in range(len(seeds))]
 
 
@@ -185,7 +207,7 @@ def kmeans(
     ``seed + i``.
     """
     data = fit_frame(scaled, dims)
-    distinct = distinct_vectors(data, dims)
+    distinct = distinct_vectors(scaled, dims)
     if distinct == 0:
         data.unpersist()
         empty = scaled.select(

@@ -36,6 +36,8 @@ ROWS_PER_PARTITION = 20_000
 def fit_frame(scaled: DataFrame, dims: int) -> DataFrame:
     """Wallet vectors in a fixed layout: hash-partitioned on the wallet and
     sorted inside each partition, with a 64-bit wallet hash for seeded draws.
+    A row is a block of wallets, its numbers packed feature by feature: a fit reads
+    them many times, and single values would cost more to hand over than to use.
     Persisted; recomputation after a lost executor rebuilds the same layout.
     The partition count grows with the wallet count, up to the session's
     shuffle partitions."""
@@ -43,13 +45,25 @@ def fit_frame(scaled: DataFrame, dims: int) -> DataFrame:
     rows = scaled.count()
     partitions = max(1, min(most, -(-rows // ROWS_PER_PARTITION)))
     cols = [F.col(f"s{j}").cast("double").alias(f"s{j}") for j in range(dims)]
-    return (
+    laid_out = (
         scaled.select(F.col(WALLET), F.xxhash64(WALLET).alias("h"), *cols)
         .repartition(partitions, WALLET)
         .sortWithinPartitions(WALLET)
-        .persist()
     )
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"h": [pdf["h"].to_numpy().tobytes()], "x": [matrix(pdf, dims).tobytes(order="F")]})
+
+    return laid_out.drop(WALLET).mapInPandas(pack, "h binary, x binary").persist()
+
+
+def blocks(pdf: pd.DataFrame, dims: int) -> Iterator[np.ndarray]:
+    """The wallet vectors of each block, one row per wallet."""
+    for x in pdf["x"]:
+        yield np.frombuffer(x).reshape(dims, -1).T
+
 
 def matrix(pdf: pd.DataFrame, dims: int) -> np.ndarray:
     return pdf[[f"s{j}" for j in range(dims)]].to_numpy(dtype=np.float64)
@@ -97,10 +111,11 @@ def summed_statistics(
         for pdf in batches:
             if len(pdf):
                 total += fold(pdf)
-        yield pd.DataFrame({"v": [total]})
+        yield pd.DataFrame({"v": [total.tobytes()]})
 
-    numbers = data.drop(WALLET, "h")  # wallet names would only cost the tasks time
-    vectors = [r["v"] for r in numbers.coalesce(FOLDED_PARTITIONS).mapInPandas(partials, "v array<double>").collect()]
+    numbers = data.drop("h")  # hashes would only cost the tasks time
+    rows = numbers.coalesce(FOLDED_PARTITIONS).mapInPandas(partials, "v binary").collect()
+    vectors = [np.frombuffer(r["v"]).tolist() for r in rows]
     total = np.array([math.fsum(column) for column in zip(*vectors)]) if vectors else np.zeros(size)
     if not np.isfinite(total).all():
         raise ValueError(f"statistics {np.flatnonzero(~np.isfinite(total)).tolist()} of {size} are not finite")

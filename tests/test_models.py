@@ -119,3 +119,24 @@ def test_a_larger_table_is_fitted_by_several_tasks(spark):
     data = fit_frame(wallets, 1)
     assert data.rdd.getNumPartitions() >= 5
     data.unpersist()
+
+
+def test_wallets_are_assigned_exactly_and_ties_go_to_the_lower_centre():
+    from ledgerscore.operators.moments import squared_distances
+
+    rng = np.random.default_rng(4)
+    x = np.asfortranarray(rng.integers(0, 4, (3000, 5)) * 0.1)  # many wallets lie between centres
+    centres = rng.integers(0, 4, (3, 6, 5)) * 0.1
+    want = [np.argmin(squared_distances(x, c), axis=1).tolist() for c in centres]
+    assert KM.assigned(x, centres).tolist() == want
+
+
+def test_a_fit_reads_blocks_of_wallets(spark):
+    from ledgerscore.operators.moments import blocks, fit_frame
+
+    x = np.random.default_rng(3).random((500, 4))
+    data = fit_frame(frame(spark, x, "b"), 4)
+    packed = data.toPandas()
+    assert len(packed) == 1
+    assert sorted(map(tuple, np.vstack(list(blocks(packed, 4))))) == sorted(map(tuple, x))
+    data.unpersist()
